@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters Python's str.isspace() and the regex class \s accept, written as a Java
@@ -137,10 +137,14 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
 def fold_accents(c: Column) -> Column:
     """NFKD decomposition with combining marks removed ('ñ' -> 'n', 'ß' stays)."""
     src, dst, multi = _fold_tables()
-    out = c
+    expanded = c
     for ch, rep in multi:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    return F.translate(out, src, dst)
+        expanded = F.replace(expanded, F.lit(ch), F.lit(rep))
+    # The replacement chain only runs on the rare texts holding such a character; the test
+    # deletes those characters with translate() and compares lengths.
+    rare = "".join(ch for ch, _ in multi)
+    has_rare = F.length(F.translate(c, rare, "")) < F.length(c)
+    return F.translate(F.when(has_rare, expanded).otherwise(c), src, dst)
 
 
 def fold(c: Column | str) -> Column:
@@ -166,4 +170,25 @@ def unigrams_and_bigrams(words: Column) -> Column:
 
 
 def ngram_terms(text: Column) -> Column:
+    """Terms as one expression; prefer :func:`with_terms`, which folds each text once."""
     return unigrams_and_bigrams(classifier_words(text))
+
+
+def with_terms(df: DataFrame, text: Column, name: str = "terms") -> DataFrame:
+    """Add the classifier terms of ``text`` as column ``name``.
+
+    The words are projected first, so the folding and tokenizing run once per row even
+    though the pair-building expression reads the words several times.
+    """
+    return (df.withColumn("_words", classifier_words(text))
+            .withColumn(name, unigrams_and_bigrams(F.col("_words"))).drop("_words"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy text work at least one partition per core.
+
+    Large inputs already have many partitions and pass through unchanged; a small table
+    stored as a single row group is spread out so its rows are not handled by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -31,7 +31,8 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
 
 def term_counts(docs: DataFrame, key: str, text: Column) -> DataFrame:
     """(key, term, cnt) for every term of each document's text."""
-    return (docs.select(key, F.explode(tx.ngram_terms(text)).alias("term"))
+    return (tx.with_terms(tx.spread(docs.select(key, text.alias("_text"))), F.col("_text"), "_terms")
+            .select(key, F.explode("_terms").alias("term"))
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("cnt")))
 
 
@@ -107,8 +108,9 @@ def linear_scores(docs: DataFrame, key: str, text: Column, terms: DataFrame, int
     n_labels = len(intercepts)
     t = broadcast_if_bounded(terms, MAX_BROADCAST_TERMS)
     # A null term per document keeps documents without known terms in the result.
-    exploded = docs.select(key, *carry, F.explode(
-        F.concat(tx.ngram_terms(text), F.array(F.lit(None).cast("string")))).alias("term"))
+    termed = tx.with_terms(tx.spread(docs.select(key, *carry, text.alias("_text"))), F.col("_text"), "_terms")
+    exploded = termed.select(key, *carry, F.explode(
+        F.concat(F.col("_terms"), F.array(F.lit(None).cast("string")))).alias("term"))
     counted = (exploded.groupBy(key, *carry, "term").agg(F.count(F.lit(1)).alias("cnt"))
                .withColumn("cnt", F.when(F.col("term").isNull(), F.lit(0)).otherwise(F.col("cnt"))))
     joined = counted.join(t, "term", "left").withColumn("raw", F.col("cnt") * F.coalesce("idf", F.lit(0.0)))

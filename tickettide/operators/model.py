@@ -61,8 +61,9 @@ def fit_classifier(train: DataFrame, vocabulary: DataFrame, label: str = "catego
     vocab = vocabulary.orderBy("index").select("term", "idf").collect()
     terms = [r["term"] for r in vocab]
     idf = Vectors.dense([r["idf"] for r in vocab])
-    docs = (train.where(F.col(label).isNotNull())
-            .select(F.col(label).alias("label_text"), tx.ngram_terms(text).alias(FEATURE_TERMS)))
+    docs = tx.with_terms(tx.spread(train.where(F.col(label).isNotNull())
+                                   .select(F.col(label).alias("label_text"), text.alias("_text"))),
+                         F.col("_text"), FEATURE_TERMS).drop("_text")
     n = docs.count()
     n_classes = docs.select("label_text").distinct().count()
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol=FEATURE_TERMS, outputCol="_tf")
@@ -109,7 +110,7 @@ def score_with_model(model: PipelineModel, docs: DataFrame, text: Column | None
     counts, scale, norm, index, lr = model.stages
     labels = list(index.labels)
     feats = norm.transform(scale.transform(counts.transform(
-        docs.withColumn(FEATURE_TERMS, tx.ngram_terms(text)))))
+        tx.with_terms(docs, text, FEATURE_TERMS))))
     out = lr.transform(feats)
     from pyspark.ml.functions import vector_to_array
     probs = vector_to_array(F.col("probability"))

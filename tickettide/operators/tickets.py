@@ -85,7 +85,7 @@ def search_tickets(tickets: DataFrame, search: str | None) -> DataFrame:
     """Tickets whose folded title or description contains the folded LIKE pattern."""
     if not search:
         return tickets
-    regex = F.lit(like_to_regex(fold_text(search)))
+    regex = like_to_regex(fold_text(search))
     title = F.coalesce(tx.fold("title").rlike(regex), F.lit(False))
     desc = F.coalesce(tx.fold("description").rlike(regex), F.lit(False))
     return tickets.where(title | desc)

@@ -52,7 +52,7 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     c = tb.load_corpus(spark, data_dir)
-    return c.select("id", tx.ngram_terms(tx.compose()).alias("terms"))
+    return tx.with_terms(c.select("id", tx.compose().alias("_text")), F.col("_text")).select("id", "terms")
 
 
 # ----------------------------------------------------------------------------- audit
