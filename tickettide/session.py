@@ -63,11 +63,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for pandas UDFs), once per app.
 
-    The package is zipped on the driver and added with ``addPyFile``; Spark's file server
-    sends it to every executor, as ``--py-files`` would.
+    The package is zipped in memory on the driver, written below the shared checkpoint
+    folder through Hadoop's file system, and added with ``addPyFile``; Spark then sends
+    it to every executor, as ``--py-files`` would.
     """
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId
@@ -75,12 +77,23 @@ def ship_package(spark: SparkSession) -> None:
         return
     root = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(root)
-    target = os.path.join(tempfile.mkdtemp(prefix="tickettide-py-"), "tickettide.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, names in os.walk(root):
-            for name in names:
-                if name.endswith(".py"):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in sorted(os.walk(root)):
+            for name in sorted(names):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, base))
+    data = buffer.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/tickettide/pyfiles/{app}-{digest}/tickettide.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
