@@ -302,3 +302,33 @@ def next_high_water(tickets_high_water: int, outcomes: DataFrame) -> int:
     created = (outcomes.where((F.col("op") == "create") & (F.col("outcome") == "applied"))
                .agg(F.max("id")).first()[0])
     return max(tickets_high_water, created or 0)
+
+
+# ------------------------------------------------------------------ arrival monitoring
+
+def command_lateness(commands: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Per arrival day: commands, late arrivals and the largest lateness in seconds.
+
+    Copies of a command (same seq) count once.  A command is late when its ts is earlier
+    than the latest ts of any command with a smaller seq; its lateness is the gap in whole
+    seconds, rounded down.  The
+    running maximum over seq order is a two-level prefix scan (per seq bucket, then across
+    the bucket maxima), so no task holds the whole order.
+    """
+    cmds = (commands.groupBy("seq").agg(F.first("ts").alias("ts"))
+            .withColumn("_b", F.floor(F.col("seq") / bucket)))
+    per_bucket = cmds.groupBy("_b").agg(F.max("ts").alias("_bmax"))
+    # One row per bucket: a small table, so one ordered window over it is bounded.
+    entering = per_bucket.select(
+        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_enter"))
+    inner = Window.partitionBy("_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.max("ts").over(inner), F.col("_enter"))
+    scanned = (cmds.join(F.broadcast(entering), "_b")
+               .withColumn("_prior", prior)
+               .withColumn("_late", F.coalesce(F.col("ts") < F.col("_prior"), F.lit(False)))
+               .withColumn("_gap", F.when(F.col("_late"), F.floor(
+                   (F.unix_micros("_prior") - F.unix_micros("ts")) / F.lit(1_000_000)))))
+    return (scanned.groupBy(F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("commands"), F.count_if("_late").alias("late"),
+                 F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("max_lateness_seconds")))

@@ -189,3 +189,8 @@ def fingerprint_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """SHA-256 of every file of the corpus and model tables an evaluation reads."""
     return fl.fingerprint_files(spark, [tb.absolute(tb.table_path(data_dir, "ticket_corpus")),
                                         tb.absolute(tb.table_path(data_dir, "model_weights"))])
+
+
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly category mix and confidence of every stored classifier version."""
+    return mt.prediction_drift(tb.load_table(spark, data_dir, "model_predictions"))

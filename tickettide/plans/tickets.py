@@ -108,3 +108,8 @@ def delete_tickets(spark: SparkSession, data_dir: str, out: str | None = None) -
     table, outcomes = _apply(spark, data_dir, ("delete",), DEFAULT_VERSION, "delete_tickets")
     _write_outcomes(spark, outcomes.where(F.col("outcome") == "not_found"), "delete_tickets", out)
     return table
+
+
+def command_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: commands, how many arrived behind an earlier command, and by how much."""
+    return tk.command_lateness(tb.load_commands(spark, data_dir))
