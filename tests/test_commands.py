@@ -119,6 +119,7 @@ def test_table_commands_match_replay(spark, request, folder):
 
 
 def test_hand_built_commands(spark):
+    # Tickets and commands made up for the test, one per rule that decides an outcome.
     t0 = dt.datetime(2026, 1, 1)
     ts = [t0 + dt.timedelta(minutes=i) for i in range(20)]
     tickets = spark.createDataFrame(
