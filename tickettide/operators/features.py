@@ -65,7 +65,8 @@ def tfidf_long(docs: DataFrame, key: str, text: Column, vocabulary: DataFrame) -
 # ------------------------------------------------------------------ linear model weights
 
 def version_weights(weights: DataFrame, version: str) -> DataFrame:
-    return weights.where(F.col("model_version") == version)
+    """The version's weight rows, each (label, term) once: repeated rows are copies."""
+    return weights.where(F.col("model_version") == version).dropDuplicates(["label", "term"])
 
 
 def check_version(weights: DataFrame, version: str) -> None:
@@ -74,9 +75,12 @@ def check_version(weights: DataFrame, version: str) -> None:
 
 
 def model_vocabulary(weights: DataFrame, version: str) -> DataFrame:
-    """Distinct (term, idf) of one model version (intercept rows excluded)."""
+    """Distinct (term, idf) of one model version (intercept rows excluded).
+
+    A term's idf is the same in every label; a row missing it takes it from the others,
+    and max() makes the choice independent of row order."""
     return (version_weights(weights, version).where(F.col("term").isNotNull())
-            .groupBy("term").agg(F.first("idf").alias("idf")))
+            .groupBy("term").agg(F.max("idf").alias("idf")))
 
 
 def wide_weights(weights: DataFrame, version: str, labels: list[str]) -> tuple[DataFrame, list[float]]:
@@ -87,7 +91,7 @@ def wide_weights(weights: DataFrame, version: str, labels: list[str]) -> tuple[D
     """
     v = version_weights(weights, version)
     terms = (v.where(F.col("term").isNotNull()).groupBy("term").agg(
-        F.first("idf").alias("idf"),
+        F.max("idf").alias("idf"),
         *[F.coalesce(F.sum(F.when(F.col("label") == lab, F.col("weight"))), F.lit(0.0)).alias(f"w_{i}")
           for i, lab in enumerate(labels)]))
     intercepts = v.where(F.col("term").isNull()).agg(
