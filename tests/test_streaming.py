@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import shutil
 
@@ -27,12 +28,22 @@ def _landing(spark, commands, folder, parts):
     return paths
 
 
+_ARRIVALS = itertools.count(1_700_000_000, 60)
+
+
 def _stage(paths, landing):
-    """Copy part files into the landing folder, as an upstream writer would drop them."""
+    """Copy part files into the landing folder, as an upstream writer would drop them.
+
+    The file source takes files in modification-time order, so each copy gets a later
+    time than the one before, as files arriving one after another would.
+    """
     for path in paths:
-        for name in os.listdir(path):
+        for name in sorted(os.listdir(path)):
             if name.endswith(".parquet"):
-                shutil.copyfile(os.path.join(path, name), os.path.join(landing, f"{os.path.basename(path)}-{name}"))
+                target = os.path.join(landing, f"{os.path.basename(path)}-{name}")
+                shutil.copyfile(os.path.join(path, name), target)
+                stamp = next(_ARRIVALS)
+                os.utime(target, (stamp, stamp))
 
 
 def _classifier(spark, data_dir):
