@@ -32,6 +32,8 @@ SIGNATURE_BYTES = 16
 LEAST_EQUAL_BYTES = 2
 #: Sets in one tree. Larger groups are joined in pairs of blocks.
 BLOCK_SETS = 4096
+#: Texts travel only if their id falls into one of these buckets with that of a group member.
+ID_BUCKETS = 1 << 20
 
 
 def row_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,6 +219,9 @@ def _links(texts: DataFrame, partners: DataFrame, order, n: int, percent: int) -
     blocks = blocks.otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                                           lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own))))
     members = members.join(large, "hub", "left").select("hub", "id", F.explode(blocks).alias("block"))
-    groups = (members.join(texts.withColumnRenamed("doc_id", "id"), "id")
+    id_bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
+    texts = (texts.select(F.col("doc_id").cast("long").alias("id"), "text").withColumn("bucket", id_bucket)
+             .join(F.broadcast(members.select(id_bucket).distinct()), "bucket", "left_semi").drop("bucket"))
+    groups = (members.join(texts, "id")
               .repartition("hub", "block").sortWithinPartitions("hub", "block", "id"))
     return groups.mapInArrow(_join_groups(order, n, percent), "a bigint, b bigint")
