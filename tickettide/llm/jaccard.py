@@ -23,7 +23,7 @@ from tickettide.llm.trie import linked_groups
 from tickettide.llm.words import SPACED, mix, pieces, shingles, words_of
 from tickettide.session import ship_package
 
-#: Shingle frequencies are kept for this many hash buckets, 4 MB however large the corpus is.
+#: Shingle frequencies are kept for this many hash buckets, 1 MB however large the corpus is.
 ORDER_BITS = 20
 ORDER_SLICES = 16
 #: A signature has one byte for each of this many parts of the hash range.
@@ -39,19 +39,24 @@ ID_BUCKETS = 1 << 20
 def row_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of each distinct shingle of each row, by row and hash."""
     rows, hashes = shingles(words_of(texts, SPACED), n)
-    order = np.lexsort((hashes, rows))
+    order = np.argsort(by_row(rows, hashes))
     rows, hashes = rows[order], hashes[order]
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
     return rows[new], hashes[new]
 
 
+def by_row(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One sortable number for row and value; a piece has at most 2^16 rows, so 48 bits of the value remain."""
+    return rows.astype(np.uint64) << np.uint64(48) | values >> np.uint64(16)
+
+
 def bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)
 
 
 def frequencies(documents: DataFrame, n: int) -> np.ndarray:
-    """In how many texts the shingles of each hash bucket occur, over all documents."""
+    """How frequent the shingles of each hash bucket are over all documents, in eighths of powers of two."""
     size = (1 << ORDER_BITS) // ORDER_SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +82,7 @@ def frequencies(documents: DataFrame, n: int) -> np.ndarray:
     total = np.zeros((ORDER_SLICES, size), np.int64)
     for part in parts:
         total[part["slice"]] = np.frombuffer(part["counts"], np.int64)
-    return np.minimum(total.ravel(), 2**31 - 1).astype(np.int32)
+    return np.minimum(8 * np.log2(total.ravel() + 1.0), 255).astype(np.uint8)
 
 
 def _summarise(order, n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -94,7 +99,8 @@ def _summarise(order, n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch
             part = rows * SIGNATURE_BYTES + (hashes >> np.uint64(60)).astype(np.int64)
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[:len(part)])
             signature[part[first]] = (mix(hashes[first]) >> np.uint64(56)).astype(np.uint8)
-            by_order = np.lexsort((hashes, order.value[bucket(hashes)], rows))
+            frequency = order.value[bucket(hashes)].astype(np.uint64)
+            by_order = np.argsort(by_row(rows, frequency << np.uint64(56) | hashes >> np.uint64(8)))
             place = np.arange(len(rows)) - begins[rows]
             # An equal set is found by its fingerprint; a different similar one needs a missing shingle.
             spare = np.where((100 - percent) * sizes >= percent, sizes - -(-percent * sizes // 100) + 1, 0)

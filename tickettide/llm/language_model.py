@@ -38,7 +38,7 @@ BIGRAM_SHARE = 0.6
 #: Words whose exact counts every task holds, with 16 bytes each.
 FREQUENT_WORDS = 1 << 20
 END = np.uint64(5)
-BUFFERED_TOKENS = 2_000_000
+BUFFERED_TOKENS = 1_000_000
 COUNTS = "size int, part int, keys array<bigint>, counts array<bigint>"
 
 

@@ -14,7 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+#: A task holds about 50 bytes for each byte of a piece, and never more than one piece.
+PIECE_BYTES = 512 << 10
+PIECE_ROWS = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 BLANKS = " \t\n\v\f\r"
@@ -77,7 +79,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
         at = 0
         while at < batch.num_rows:
             upto = int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1
-            upto = min(max(upto, at + 1), batch.num_rows)
+            upto = min(max(upto, at + 1), at + PIECE_ROWS, batch.num_rows)
             yield batch.slice(at, upto - at)
             at = upto
 
