@@ -52,8 +52,9 @@ def record(page_id, url: str | None, kind: str, refers_to, size: int, sha1: str,
 
 def build_dictionary(pages: DataFrame, date: str) -> bytes:
     """A dictionary trained on records of at most ``SAMPLE_RECORDS`` pages, chosen by a hash."""
-    rows = (pages.where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES)).select("page_id", "url", "html")
-            .orderBy(F.xxhash64("page_id", "url"), "page_id").limit(SAMPLE_RECORDS).collect())
+    usable = pages.where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES)).select("page_id", "url", "html")
+    chosen = usable.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).distinct()
+    rows = usable.join(F.broadcast(chosen), "page_id").orderBy("page_id").limit(SAMPLE_RECORDS).collect()
     records = []
     for row in rows:
         payload = row["html"].encode()
@@ -181,6 +182,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path").repartition("path").mapInArrow(
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path").repartition(tasks, "path").mapInArrow(
         task, "page_id bigint, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, "
               "url string, html string")
