@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickettide.llm.words import ALPHANUMERIC, Runs, pieces, words_of
+from tickettide.llm.tables import keep_texts
+from tickettide.llm.words import ALPHANUMERIC, Runs, Words, pieces, words_of
 from tickettide.session import ship_package
 
 WINDOW_WORDS = 13
@@ -61,6 +62,40 @@ def read_benchmark(benchmark: DataFrame, n: int) -> tuple[list[Windows], list[st
     return found, ids
 
 
+def inspect(texts: pa.Array, windows: list[Windows], ids: list[str]) -> tuple[Words, np.ndarray, list[list[str]]]:
+    """The words of some texts, which of them are hit, and the items that each text matches."""
+    words = words_of(texts, ALPHANUMERIC)
+    rows, runs = words.rows(), Runs(words.hashes, words.first)
+    change, matched = np.zeros(len(rows) + 1, np.int64), [np.zeros(0, np.int64)]
+    for known in windows:
+        at, where = _matches(known, runs, words.hashes)
+        np.add.at(change, at, 1)
+        np.add.at(change, at + known.size, -1)
+        many = known.first_item[where + 1] - known.first_item[where]
+        within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        owner = known.items[np.repeat(known.first_item[where], many) + within]
+        matched.append(np.repeat(rows[at], many) * len(ids) + owner)
+    items: list[list[str]] = [[] for _ in range(len(texts))]
+    for key in sorted(set(np.concatenate(matched).tolist())):
+        items[key // len(ids)].append(ids[key % len(ids)])
+    return words, np.cumsum(change[:-1]) > 0, items
+
+
+def is_contaminated(n_words: np.ndarray, n_hit: np.ndarray, percent: int) -> np.ndarray:
+    return (n_hit > 0) & (100 * n_hit >= percent * n_words)
+
+
+def uncontaminated(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS, percent: int = 5) -> DataFrame:
+    """The rows of which less than ``percent`` percent of the words are in benchmark items, unchanged."""
+    known = documents.sparkSession.sparkContext.broadcast(read_benchmark(benchmark, n))
+
+    def wanted(texts: pa.Array) -> np.ndarray:
+        words, hit, _ = inspect(texts, *known.value)
+        return ~is_contaminated(np.diff(words.first), np.bincount(words.rows()[hit], minlength=len(texts)), percent)
+
+    return keep_texts(documents, wanted)
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS,
                   percent: int = 5, without_spans: bool = False) -> DataFrame:
     """How much of each document occurs in benchmark items; one row per document row.
@@ -73,38 +108,20 @@ def contamination(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW_WO
     """
     spark = documents.sparkSession
     ship_package(spark)
-    windows, ids = read_benchmark(benchmark, n)
-    known = spark.sparkContext.broadcast((windows, ids))
+    known = spark.sparkContext.broadcast(read_benchmark(benchmark, n))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, ids = known.value
         for piece in pieces(batches, "text"):
-            words = words_of(piece.column("text"), ALPHANUMERIC)
-            rows, count = words.rows(), piece.num_rows
-            change, matched = np.zeros(len(words.hashes) + 1, np.int64), []
-            runs = Runs(words.hashes, words.first)
-            for known_windows in windows:
-                at, where = _matches(known_windows, runs, words.hashes)
-                np.add.at(change, at, 1)
-                np.add.at(change, at + known_windows.size, -1)
-                spans = known_windows.first_item[where], known_windows.first_item[where + 1]
-                many = spans[1] - spans[0]
-                within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                owner = known_windows.items[np.repeat(spans[0], many) + within]
-                matched.append(np.repeat(rows[at], many) * (len(ids) + 1) + owner)
-            hit = np.cumsum(change[:-1]) > 0
-            items: list[list[str]] = [[] for _ in range(count)]
-            for key in np.unique(np.concatenate(matched)) if matched else ():
-                items[key // (len(ids) + 1)].append(ids[key % (len(ids) + 1)])
-            n_words, n_hit = np.diff(words.first), np.bincount(rows[hit], minlength=count)
+            words, hit, items = inspect(piece.column("text"), *known.value)
+            n_words, n_hit = np.diff(words.first), np.bincount(words.rows()[hit], minlength=piece.num_rows)
             out = {
                 "doc_id": piece.column("doc_id"), "n_words": n_words, "n_hit": n_hit,
                 "items": pa.array(items, pa.list_(pa.string())),
                 "items_sha256": [hashlib.sha256(",".join(x).encode()).hexdigest() for x in items],
-                "contaminated": (n_hit > 0) & (100 * n_hit >= percent * n_words),
+                "contaminated": is_contaminated(n_words, n_hit, percent),
             }
             if without_spans:
-                out["text"] = _without(piece.column("text"), words, hit, rows)
+                out["text"] = pa.array(_without(piece.column("text"), words, hit), pa.string())
             yield pa.RecordBatch.from_pydict(out)
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
@@ -123,11 +140,11 @@ def _matches(known: Windows, runs: Runs, hashes: np.ndarray) -> tuple[np.ndarray
     return at[same], where[same]
 
 
-def _without(texts: pa.Array, words, hit: np.ndarray, rows: np.ndarray) -> list[str | None]:
+def _without(texts: pa.Array, words: Words, hit: np.ndarray) -> list[str | None]:
     """The texts without their hit words and what stands between two of them."""
     out = texts.to_pylist()
     offsets = np.concatenate([[0], np.cumsum([len((x or "").encode()) for x in out])])
-    for row in np.unique(rows[hit]):
+    for row in set(words.rows()[hit].tolist()):
         own = slice(words.first[row], words.first[row + 1])
         flags = np.concatenate([[False], hit[own], [False]])
         begins = np.flatnonzero(flags[1:-1] & ~flags[:-2])

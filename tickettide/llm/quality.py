@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickettide.llm.ftrl import Leader, sigmoid
+from tickettide.llm.tables import keep_texts
 from tickettide.llm.training import MAX_TRAINING_DOCUMENTS, fit, labelled_sample
 from tickettide.llm.words import PROSE, Runs, pieces, words_of
 from tickettide.session import ship_package
@@ -65,6 +66,17 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
     return fit(labelled_sample(documents, labels, label, limit), learn)
 
 
+def probabilities(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    row, feature, value = vectors(texts)
+    return sigmoid(np.bincount(row, weights[feature] * value, minlength=len(texts)))
+
+
+def good(documents: DataFrame, weights: np.ndarray, limit: float = 0.5) -> DataFrame:
+    """The rows whose text scores ``limit`` or more, unchanged."""
+    model = documents.sparkSession.sparkContext.broadcast(weights)
+    return keep_texts(documents, lambda texts: probabilities(texts, model.value) >= limit)
+
+
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id`` and ``score``, the probability of good quality, of every document.
 
@@ -76,9 +88,8 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            row, feature, value = vectors(piece.column("text"))
-            margin = np.bincount(row, model.value[feature] * value, minlength=piece.num_rows)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sigmoid(margin))], ["doc_id", "score"])
+            scores = pa.array(probabilities(piece.column("text"), model.value))
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), scores], ["doc_id", "score"])
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(task, f"doc_id {doc_id}, score double")

@@ -1,15 +1,31 @@
-"""Intermediate tables in the shared folder named by ``spark.checkpoint.dir``."""
+"""Steps on whole tables: intermediate tables on shared storage, and filters by text."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickettide.session import scratch_dir
+from tickettide.llm.words import pieces
+from tickettide.session import scratch_dir, ship_package
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back, so that lost executors never cause it to be redone."""
+    """Write ``df`` once below ``spark.checkpoint.dir`` and read it back, so that lost executors never cause it to be redone."""
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_texts(documents: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text is ``wanted``, with all columns as they are. No row leaves its partition."""
+    ship_package(documents.sparkSession)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            yield piece.filter(pa.array(wanted(piece.column("text"))))
+
+    return documents.mapInArrow(task, documents.schema)

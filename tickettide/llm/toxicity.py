@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickettide.llm.ftrl import Leader, sigmoid
+from tickettide.llm.tables import keep_texts
 from tickettide.llm.training import MAX_TRAINING_DOCUMENTS, fit, labelled_sample
 from tickettide.llm.words import ALPHANUMERIC, Words, pieces, words_of
 from tickettide.session import ship_package
@@ -88,6 +89,25 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     return fit(labelled_sample(documents, labels, label, limit), learn)
 
 
+def sentence_log_odds(words: Words, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of each sentence, and its first word."""
+    sentence, begins = sentences(words)
+    evidence = np.bincount(sentence, weights[features(words)].sum(axis=1), minlength=len(begins))
+    return BASE_LOG_ODDS + evidence, begins
+
+
+def harmless(documents: DataFrame, weights: np.ndarray, limit: float = 0.5) -> DataFrame:
+    """The rows whose text scores below ``limit``, unchanged."""
+    model = documents.sparkSession.sparkContext.broadcast(weights)
+
+    def wanted(texts: pa.Array) -> np.ndarray:
+        words = words_of(texts, ALPHANUMERIC)
+        log_odds, begins = sentence_log_odds(words, model.value)
+        return any_of(log_odds, words.rows()[begins], len(texts)) < limit
+
+    return keep_texts(documents, wanted)
+
+
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id``, ``score`` and ``offending`` of every document; repeated rows stay.
 
@@ -102,12 +122,10 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             words = words_of(piece.column("text"), ALPHANUMERIC)
-            sentence, begins = sentences(words)
-            log_odds = BASE_LOG_ODDS + np.bincount(sentence, model.value[features(words)].sum(axis=1),
-                                                   minlength=len(begins))
+            log_odds, begins = sentence_log_odds(words, model.value)
             row = words.rows()[begins]
             offending: list[list[str]] = [[] for _ in range(piece.num_rows)]
-            last = np.append(begins[1:], len(sentence)) - 1
+            last = np.append(begins[1:], len(words.hashes)) - 1
             for s in np.flatnonzero(log_odds > 0):
                 span = words.data[words.start[begins[s]]:words.end[last[s]]]
                 offending[row[s]].append(span.tobytes().decode("utf-8", "replace"))
