@@ -14,35 +14,30 @@ from tickettide.llm.tables import stored
 from tickettide.sources.tables import load_table
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``; those without id are kept as well."""
-    chosen = ids.select(F.col("doc_id").alias("kept_id")).where("kept_id is not null").distinct()
-    return docs.where("doc_id is not null").join(chosen, F.col("doc_id") == F.col("kept_id"), "left_semi").union(
-        docs.where("doc_id is null"))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
-    weights = toxicity.train(docs, load_table(spark, data_dir, "labels"))
-    return _kept(docs, toxicity.score(docs, weights).where("score < 0.5"))
+    return toxicity.harmless(docs, toxicity.train(docs, load_table(spark, data_dir, "labels")))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely of poor quality than not go."""
-    weights = quality.train(docs, load_table(spark, data_dir, "labels"))
-    return _kept(docs, quality.score(docs, weights).where("score >= 0.5"))
+    return quality.good(docs, quality.train(docs, load_table(spark, data_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies stays: that with the smallest id."""
+    """One document of each group of near copies stays: that with the smallest id.
+
+    Of repeated rows one stays. Documents without id or words belong to no group and all stay.
+    """
     found = jaccard.near_duplicates(docs, n=5, percent=80)
-    return _kept(docs, found.where("doc_id = component_id")).dropDuplicates(["doc_id", "text"])
+    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    known = docs.where("doc_id is not null").join(others, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return known.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items go."""
-    found = contamination.contamination(docs, load_table(spark, data_dir, "benchmark"))
-    return _kept(docs, found.where("not contaminated"))
+    return contamination.uncontaminated(docs, load_table(spark, data_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
