@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickettide.functions import text as tx
 from tickettide.operators.numbering import expand_counted, number_in_order
+from tickettide.session import ensure_checkpoint_dir
 
 GENERATION_SEED = 20260624
 PER_LABEL = 150
@@ -86,30 +87,34 @@ def render_templates(slotted: DataFrame, attempts: DataFrame, seed: int = GENERA
 
 def unique_to_quota(candidates: DataFrame, quotas: DataFrame,
                     label_order: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the first candidate per uniqueness key, then the first ``quota`` per family.
+    """Keep ``quota`` candidates per family so that no two kept rows share a uniqueness key.
 
-    "First" is label order, family ordinal, attempt.  The key keeps its first holder with
-    a min aggregate (partially aggregated, so a key rendered by many attempts is cheap);
-    numbering within a family uses attempt-range buckets, never one task per family.
-    Returns the kept rows and, per family, how many distinct rows were available.
+    Every family claims the first attempts of its first ``quota`` keys.  A key claimed by several
+    families goes to the earliest in label and family order; the others drop it and claim
+    their next one, until no claim is contested.  So a family only ever takes keys it uses.
+    Returns the kept rows and, per family, how many distinct rows were available to it.
     """
+    family = ["_lo", "ordinal", "category", "family"]
     keyed = (candidates.join(label_order, "category")
              .withColumn("_key", F.concat(tx.dedup_key("title"), F.lit("|"), tx.dedup_key("description"))))
-    first = (keyed.groupBy("_key")
-             .agg(F.min(F.struct("_lo", "ordinal", "attempt", "category", "family", "title", "description"))
-                  .alias("w"))
-             .select("w.*"))
-    numbered = number_in_order(
-        first, ["_lo", "ordinal", "attempt"],
-        F.concat_ws("|", F.lpad(F.col("_lo").cast("string"), 6, "0"), F.lpad(F.col("ordinal").cast("string"), 6, "0"),
-                    F.lpad(F.floor(F.col("attempt") / ATTEMPT_BUCKET).cast("string"), 12, "0")),
-        "_g")
-    starts = numbered.groupBy("category", "family").agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("available"))
-    ranked = (numbered.join(starts, ["category", "family"])
-              .withColumn("_n", F.col("_g") - F.col("_start") + 1)
-              .join(quotas.select("category", "family", "quota"), ["category", "family"]))
-    kept = ranked.where(F.col("_n") <= F.col("quota")).select("category", "family", "title", "description")
-    return kept, starts.select("category", "family", "available")
+    own = (keyed.groupBy(*family, "_key").agg(F.min(F.struct("attempt", "title", "description")).alias("w"))
+           .select(*family, "_key", "w.*")
+           .join(quotas.select("category", "family", "quota"), ["category", "family"]))
+    ensure_checkpoint_dir(candidates.sparkSession)
+    while True:
+        bucket = F.concat_ws("|", F.lpad(F.col("_lo").cast("string"), 6, "0"), F.lpad(F.col("ordinal").cast("string"), 6, "0"),
+                             F.lpad(F.floor(F.col("attempt") / ATTEMPT_BUCKET).cast("string"), 12, "0"))
+        numbered = number_in_order(own, ["_lo", "ordinal", "attempt"], bucket, "_g")
+        starts = numbered.groupBy("category", "family").agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("available"))
+        ranked = numbered.join(starts, ["category", "family"]).withColumn(
+            "_claims", F.col("_g") - F.col("_start") < F.col("quota"))
+        winner = ranked.where("_claims").groupBy("_key").agg(F.min(F.struct("_lo", "ordinal")).alias("_winner"))
+        judged = (ranked.join(winner, "_key", "left")
+                  .withColumn("_lost", F.col("_claims") & (F.struct("_lo", "ordinal") != F.col("_winner"))).checkpoint())
+        if judged.where("_lost").isEmpty():
+            return (judged.where("_claims").select("category", "family", "title", "description"),
+                    judged.select("category", "family", "available").distinct())
+        own = judged.where("not _lost").select(*family, "_key", "attempt", "title", "description", "quota")
 
 
 def candidate_attempts(quotas: DataFrame, factor: int) -> DataFrame:

@@ -131,8 +131,3 @@ def text_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, labels = _corpus(spark, data_dir)
     return sp.split_coverage(corpus, sp.assign_splits(corpus, labels))
-
-
-def split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus, labels = _corpus(spark, data_dir)
-    return sp.split_checks(corpus, sp.assign_splits(corpus, labels), labels)

@@ -41,11 +41,10 @@ def audit_corpus(spark: SparkSession, data_dir: str, out: str | None = None,
         "label_counts": q.group_distribution(corpus).groupBy("category").agg(F.sum("rows").alias("rows")),
         "family_counts": q.group_distribution(corpus),
         "columns": q.column_audit(corpus),
-        "duplicate_ids": q.duplicate_ids(corpus),
         "repeated_fields": fields,
         "word_lengths": words,
         "near_duplicates": top.groupBy().agg(F.max("found").alias("found"), F.count(F.lit(1)).alias("reported")),
-    }, f"{out}/report")
+    }, f"{out}/report", lists={"duplicate_ids": q.duplicate_ids(corpus)})
     return checks
 
 
@@ -66,15 +65,28 @@ def split_corpus(spark: SparkSession, data_dir: str, out: str | None = None,
      .write.mode("errorifexists").partitionBy("split").parquet(f"{out}/splits"))
     sp.quarantined_rows(corpus, labels).write.mode("errorifexists").parquet(f"{out}/quarantine")
     written = spark.read.parquet(f"{out}/splits").select(tb.CORPUS_COLUMNS)
-    keyed = sp.with_group_keys(written)
+    _write_manifest(spark, corpus, written, labels, seed, f"{out}/manifest")
+    return written
+
+
+def _write_manifest(spark: SparkSession, corpus: DataFrame, split: DataFrame, labels: DataFrame, seed: int,
+                    path: str) -> DataFrame:
+    """Counts, group assignments and checks of a split as JSON, overlaps as tables; returns the checks."""
+    keyed = sp.with_group_keys(split)
+    checks = sp.split_checks(corpus, keyed, labels)
     fl.write_report(spark, {
         "counts": keyed.groupBy("split", F.col("_label").alias("label")).agg(F.count(F.lit(1)).alias("rows")),
         "groups": sp.grouped_split(corpus, labels, seed),
-        "id_overlap": sp.id_overlap(written),
-        "group_overlap": sp.group_overlap(written),
-        "checks": sp.split_checks(corpus, keyed, labels),
-    }, f"{out}/manifest", scalars={"seed": seed})
-    return written
+        "checks": checks,
+    }, path, scalars={"seed": seed}, lists={"id_overlap": sp.id_overlap(split), "group_overlap": sp.group_overlap(split)})
+    return checks
+
+
+def split_manifest(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = sp.SPLIT_SEED) -> DataFrame:
+    """Check a grouped split against its corpus and write the manifest; one row per check."""
+    corpus, labels = tb.load_corpus(spark, data_dir), tb.load_label_set(spark, data_dir)
+    split = sp.assign_splits(corpus, labels, seed).select(tb.CORPUS_COLUMNS)
+    return _write_manifest(spark, corpus, split, labels, seed, f"{out or scratch_dir(spark, 'split_manifest')}/manifest")
 
 
 def profile_splits(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 15) -> DataFrame:
@@ -92,8 +104,7 @@ def profile_splits(spark: SparkSession, data_dir: str, out: str | None = None, k
         "label_counts": corpus.groupBy("split", "category").agg(F.count(F.lit(1)).alias("rows")),
         "word_lengths": pf.length_stats(corpus),
         "text_overlap_examples": sp.text_overlap(corpus),
-        "group_overlap_examples": sp.group_overlap(corpus).where(F.col("pair") == "train_validation")
-        .orderBy("category", "family").limit(10),
+        "group_overlap_examples": pf.shared_groups(corpus).orderBy("group").limit(10),
     }, f"{out}/report")
     return checks
 

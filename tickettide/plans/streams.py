@@ -15,8 +15,15 @@ from tickettide.sources import tables as tb
 from tickettide.streaming import commands as sc
 
 DEFAULT_VERSION = "v0.1"
-# The command table inside a data folder; a landing folder would take every file.
-COMMAND_FILE = "ticket_commands.parquet"
+
+
+def _commands(data_dir: str) -> str:
+    """The command table as a stream source, whether it is one file or a folder of part files.
+
+    A stream only takes a single file from a glob pattern, so the last letter is one.
+    """
+    path = tb.table_path(data_dir, "ticket_commands")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _classifier(spark: SparkSession, data_dir: str, version: str):
@@ -27,19 +34,18 @@ def _classifier(spark: SparkSession, data_dir: str, version: str):
 
 def stream_command_rejections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "stream_command_rejections")
-    return sc.run_command_rejections(spark, data_dir, out, pattern=COMMAND_FILE)
+    return sc.run_command_rejections(spark, _commands(data_dir), out)
 
 
 def stream_classify_creates(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION,
                             out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "stream_classify_creates")
     high_water = tb.load_tickets(spark, data_dir).agg(F.max("id")).first()[0] or 0
-    return sc.run_classify_creates(spark, data_dir, high_water, _classifier(spark, data_dir, version), out,
-                                   pattern=COMMAND_FILE)
+    return sc.run_classify_creates(spark, _commands(data_dir), high_water, _classifier(spark, data_dir, version), out)
 
 
 def stream_apply_commands(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION,
                           out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "stream_apply_commands")
-    return sc.run_apply_commands(spark, data_dir, tb.load_tickets(spark, data_dir),
-                                 _classifier(spark, data_dir, version), out, pattern=COMMAND_FILE)
+    return sc.run_apply_commands(spark, _commands(data_dir), tb.load_tickets(spark, data_dir),
+                                 _classifier(spark, data_dir, version), out)

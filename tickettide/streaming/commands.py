@@ -4,7 +4,7 @@ Three jobs read a folder of command files as a stream (in seq order, micro-batch
 any size):
 
 * :func:`run_command_rejections` counts invalid commands by op and reason with a
-  watermarked de-duplication and a streaming aggregate kept in the checkpoint;
+  de-duplication and a streaming aggregate kept in the checkpoint;
 * :func:`run_classify_creates` validates, numbers and classifies creations;
 * :func:`run_apply_commands` keeps the ticket table current.
 
@@ -28,17 +28,12 @@ from pyspark.sql import functions as F
 from tickettide.operators import tickets as tk
 from tickettide.sources.tables import COMMAND_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, path_exists
 
-WATERMARK_DELAY = "7 days"
 
-
-def command_stream(spark: SparkSession, source: str, max_files: int | None = None,
-                   pattern: str | None = None) -> DataFrame:
-    """Command files of folder ``source`` as a stream; ``pattern`` selects file names."""
+def command_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """The command files of ``source`` as a stream: a folder, a single file or a glob pattern."""
     reader = spark.readStream.schema(COMMAND_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(source)
 
 
@@ -51,15 +46,14 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # ------------------------------------------------------------------------- rejections
 
-def run_command_rejections(spark: SparkSession, source: str, out: str, max_files: int | None = None,
-                           delay: str = WATERMARK_DELAY, pattern: str | None = None) -> DataFrame:
+def run_command_rejections(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Count invalid commands per (op, reason); a restart resumes from the checkpoint.
 
-    Copies of a command share seq and ts; they are dropped by a de-duplication whose state
-    is bounded by the watermark (``delay`` must exceed the latest arrival of a command).
+    Copies of a command share its seq. They are dropped however late they arrive, so the
+    state keeps every seq seen; on a long-lived stream it belongs in the RocksDB state store.
     """
-    stream = command_stream(spark, source, max_files, pattern)
-    counts = (stream.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
+    stream = command_stream(spark, source, max_files)
+    counts = (stream.dropDuplicates(["seq"])
               .withColumn("reason", tk.command_reason())
               .where(F.col("reason").isNotNull())
               .groupBy("op", "reason").agg(F.count(F.lit(1)).alias("commands")))
@@ -115,13 +109,13 @@ def _fresh_commands(batch: DataFrame, seen_seq: int | None) -> DataFrame:
 # ---------------------------------------------------------------------- classify creates
 
 def run_classify_creates(spark: SparkSession, source: str, base_high_water: int, classify, out: str,
-                         max_files: int | None = None, pattern: str | None = None) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Append accepted creations with ids above the table's high-water mark.
 
     Rejected creations go to ``out/rejected`` with their reason.  The result does not
     depend on batch boundaries or restarts.
     """
-    stream = command_stream(spark, source, max_files, pattern).where(F.col("op") == "create")
+    stream = command_stream(spark, source, max_files).where(F.col("op") == "create")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = _last_commit(spark, out, batch_id) or {"seq": None, "id": base_high_water}
@@ -171,10 +165,10 @@ def current_tickets(spark: SparkSession, base: DataFrame, out: str, before: int
 
 
 def run_apply_commands(spark: SparkSession, source: str, base: DataFrame, classify, out: str,
-                       max_files: int | None = None, pattern: str | None = None) -> DataFrame:
+                       max_files: int | None = None) -> DataFrame:
     """Keep the ticket table current from the command stream; returns the final table."""
     base_high_water = base.agg(F.max("id")).first()[0] or 0
-    stream = command_stream(spark, source, max_files, pattern)
+    stream = command_stream(spark, source, max_files)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = _last_commit(spark, out, batch_id) or {"seq": None, "id": base_high_water}
