@@ -150,3 +150,32 @@ def test_hand_built_commands(spark):
             (6, "not_found"), (7, "title_too_long"), (8, "unknown_op"), (9, "applied"),
             (10, "invalid_status"), (11, "invalid_priority"), (12, "not_found"), (13, "applied"),
             (14, "applied")} == got
+
+
+def test_history_chains_values_from_the_table_on(spark, small_dir):
+    tickets = tb.load_tickets(spark, small_dir)
+    steps = tk.command_steps(tickets, tb.load_commands(spark, small_dir), bucket=50)
+    rows = sorted(tk.ticket_history(steps, bucket=50).collect(), key=lambda r: r["seq"])
+    state = {(t["id"], f): t[f] for t in tickets.collect() for f in tk.STATE_FIELDS}
+    places = {}
+    for r in rows:
+        assert r["old_value"] == state.get((r["id"], r["field"])) != r["new_value"]
+        state[r["id"], r["field"]] = r["new_value"]
+        places.setdefault(r["id"], {})[r["seq"]] = r["position"]
+    assert all(list(p.values()) == list(range(1, len(p) + 1)) for p in places.values())
+    applied = {r["seq"] for r in tk.outcomes_of(steps).where("outcome = 'applied'").collect()}
+    assert applied == {r["seq"] for r in rows}
+
+
+def test_backfill_fills_only_missing_predictions(spark, small_dir):
+    tickets = tb.load_tickets(spark, small_dir)
+    weights = tb.load_table(spark, small_dir, "model_weights")
+    labels = tb.label_list(tb.load_label_set(spark, small_dir))
+    now, later = (F.lit(dt.datetime(2027, m, 1, tzinfo=dt.timezone.utc)) for m in (2, 3))
+    once = tk.backfill_predictions(tickets, weights, labels, "v0.2", now).cache()
+    twice = tk.backfill_predictions(once, weights, labels, "v0.2", later)
+    assert once.count() == tickets.count()
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    old = tickets.where("prediction_status = 'predicted'")
+    assert old.exceptAll(once).isEmpty()
+    assert once.where("prediction_status <> 'predicted' and trim(title) <> ''").isEmpty()

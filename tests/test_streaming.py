@@ -98,3 +98,18 @@ def test_stream_creates_equal_batch_creates(spark, small_dir, staged):
     _stage(parts[3:], landing)
     got = sc.run_classify_creates(spark, landing, high, classify, out, max_files=2)
     assert _rows(got) == _rows(want.select(tb.TICKET_COLUMNS))
+
+
+def test_late_and_repeated_files_do_not_change_the_result(spark, small_dir, staged):
+    commands, parts, landing, out = staged
+    tickets = tb.load_tickets(spark, small_dir)
+    classify = _classifier(spark, small_dir)
+    want, _ = tk.apply_commands(tickets, commands, classify)
+    # The second quarter of the commands comes last, and the first file comes twice.
+    _stage([parts[0], parts[2]], landing)
+    sc.run_apply_commands(spark, landing, tickets, classify, out, max_files=1)
+    again = os.path.join(os.path.dirname(parts[0]), "again")
+    shutil.copytree(parts[0], again)
+    _stage([again, parts[1], parts[3]], landing)
+    got = sc.run_apply_commands(spark, landing, tickets, classify, out, max_files=1)
+    assert _rows(got) == _rows(want)

@@ -1,13 +1,17 @@
 """TF-IDF features: vocabulary fitting, long-form weights and linear scoring.
 
 Terms are accent-free lowercase words of two or more characters plus adjacent word
-pairs.  idf = ln((1 + n) / (1 + df)) + 1 and rows are L2-normalized.  Scoring a linear
-model needs, per ticket, only sum(raw * weight_label) and sum(raw^2), so it is one
-partially-aggregated group-by over the exploded terms joined to a broadcast weight table.
+pairs.  idf = ln((1 + n) / (1 + df)) + 1 and rows are L2-normalized.  Weighing and scoring
+a document needs nothing but its own terms and the model, so both run where the rows are:
+the model's terms are broadcast and each Arrow batch is weighed at once, without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,20 +19,14 @@ from tickettide.functions import text as tx
 
 MIN_DF = 2
 MAX_FEATURES = 5000
-# Weight tables larger than this are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_TERMS = 2_000_000
+# Models with more terms than this are refused: their terms are sent to every worker.
+MAX_MODEL_TERMS = 1_000_000
 
 
 class ModelVersionMissing(LookupError):
     """The requested model version has no weights."""
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def term_counts(docs: DataFrame, key: str, text: Column) -> DataFrame:
     """(key, term, cnt) for every term of each document's text."""
     return (tx.with_terms(tx.spread(docs.select(key, text.alias("_text"))), F.col("_text"), "_terms")
@@ -53,13 +51,53 @@ def fit_vocabulary(docs: DataFrame, text: Column, min_df: int = MIN_DF,
             .select("term", "index", "df", "count", "idf"))
 
 
-def tfidf_long(docs: DataFrame, key: str, text: Column, vocabulary: DataFrame) -> DataFrame:
-    """(key, term, weight): L2-normalized TF-IDF over a fixed (term, idf) vocabulary."""
-    vocab = broadcast_if_bounded(vocabulary.select("term", "idf"), MAX_BROADCAST_TERMS)
-    raw = (term_counts(docs, key, text).join(vocab, "term")
-           .withColumn("raw", F.col("cnt") * F.col("idf")))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-    return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))
+def _model_terms(table: DataFrame, max_terms: int = MAX_MODEL_TERMS) -> list:
+    """The rows of a model's term table, after checking that there are at most ``max_terms``."""
+    rows = table.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"the model has more than {max_terms} terms")
+    return rows
+
+
+def _term_weigher() -> Callable:
+    """A function for Python workers: L2-normalized TF-IDF of a column of term lists.
+
+    It gives three aligned arrays with one entry per document and known term: the document's
+    place in the column, the term's place in the vocabulary and the weight.
+    """
+    def weigh(column: pd.Series, vocabulary: pd.Index, idf: np.ndarray) -> tuple:
+        terms = np.concatenate([np.empty(0, dtype=object), *column])
+        doc = np.repeat(np.arange(len(column)), [len(x) for x in column])
+        code = vocabulary.get_indexer(terms)
+        width = max(len(vocabulary), 1)
+        cells, count = np.unique((doc * width + code)[code >= 0], return_counts=True)
+        doc, code = np.divmod(cells, width)
+        raw = count * idf[code]
+        norm = np.sqrt(np.bincount(doc, raw * raw, minlength=len(column)))[doc]
+        return doc, code, np.divide(raw, norm, out=np.zeros(len(raw)), where=norm > 0)
+
+    return weigh
+
+
+def tfidf_long(docs: DataFrame, key: str, text: Column, vocabulary: DataFrame,
+               carry: list[str] | None = None) -> DataFrame:
+    """(key, carried columns, term, weight): L2-normalized TF-IDF over a (term, idf) vocabulary."""
+    columns = [key, *(carry or [])]
+    rows = _model_terms(vocabulary.select("term", "idf"))
+    model = docs.sparkSession.sparkContext.broadcast(
+        (pd.Index([r["term"] for r in rows], dtype=object), np.array([r["idf"] or 0.0 for r in rows])))
+    weigh = _term_weigher()
+
+    def weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary, idf = model.value
+        for batch in batches:
+            doc, code, weight = weigh(batch["_terms"], vocabulary, idf)
+            out = batch[columns].iloc[doc].reset_index(drop=True)
+            yield out.assign(term=vocabulary.to_numpy()[code], weight=weight)
+
+    termed = tx.with_terms(docs.select(*columns, text.alias("_text")), F.col("_text"), "_terms").drop("_text")
+    schema = termed.drop("_terms").schema.add("term", "string").add("weight", "double")
+    return termed.mapInPandas(weights, schema)
 
 
 # ------------------------------------------------------------------ linear model weights
@@ -104,26 +142,24 @@ def linear_scores(docs: DataFrame, key: str, text: Column, terms: DataFrame, int
                   carry: list[str] | None = None) -> DataFrame:
     """Per document: ``scores`` array (intercept + weights . L2-normalized TF-IDF).
 
-    Every document yields a row, also one with no known term (intercepts only).  Rows of
-    one document come from one input row, so the map-side partial aggregate collapses
-    them before the shuffle: one row per document crosses the network.
+    Every document yields a row where it is, also one with no known term (intercepts only).
     """
-    carry = carry or []
-    n_labels = len(intercepts)
-    t = broadcast_if_bounded(terms, MAX_BROADCAST_TERMS)
-    # A null term per document keeps documents without known terms in the result.
-    termed = tx.with_terms(tx.spread(docs.select(key, *carry, text.alias("_text"))), F.col("_text"), "_terms")
-    exploded = termed.select(key, *carry, F.explode(
-        F.concat(F.col("_terms"), F.array(F.lit(None).cast("string")))).alias("term"))
-    counted = (exploded.groupBy(key, *carry, "term").agg(F.count(F.lit(1)).alias("cnt"))
-               .withColumn("cnt", F.when(F.col("term").isNull(), F.lit(0)).otherwise(F.col("cnt"))))
-    joined = counted.join(t, "term", "left").withColumn("raw", F.col("cnt") * F.coalesce("idf", F.lit(0.0)))
-    sums = joined.groupBy(key, *carry).agg(
-        F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"),
-        *[F.sum(F.col("raw") * F.coalesce(F.col(f"w_{i}"), F.lit(0.0))).alias(f"_s{i}") for i in range(n_labels)])
-    score_cols = [F.lit(intercepts[i]) + F.coalesce(F.try_divide(F.col(f"_s{i}"), F.col("_norm")), F.lit(0.0))
-                  for i in range(n_labels)]
-    return sums.select(key, *carry, F.array(*score_cols).alias("scores"))
+    labels = range(len(intercepts))
+    rows = _model_terms(terms)
+    model = docs.sparkSession.sparkContext.broadcast(
+        (pd.Index([r["term"] for r in rows], dtype=object), np.array([r["idf"] or 0.0 for r in rows]),
+         np.array([[r[f"w_{i}"] for r in rows] for i in labels])))
+    weigh = _term_weigher()
+
+    @F.pandas_udf("array<double>")
+    def score(column: pd.Series) -> pd.Series:
+        vocabulary, idf, weights = model.value
+        doc, code, x = weigh(column, vocabulary, idf)
+        sums = [intercepts[i] + np.bincount(doc, x * weights[i][code], minlength=len(column)) for i in labels]
+        return pd.Series(list(np.stack(sums, axis=1)))
+
+    termed = tx.with_terms(docs.select(key, *(carry or []), text.alias("_text")), F.col("_text"), "_terms")
+    return termed.select(key, *(carry or []), score("_terms").alias("scores"))
 
 
 def softmax_top(scores: Column, labels: list[str]) -> tuple[Column, Column]:

@@ -25,22 +25,34 @@ FEATURE_TERMS = "_terms"
 
 # ------------------------------------------------------------------------------ scoring
 
-def predict_with_weights(docs: DataFrame, key: str, weights: DataFrame, labels: list[str], version: str,
-                         title: str = "title", description: str = "description",
-                         carry: list[str] | None = None) -> DataFrame:
-    """Score documents with a stored weights table.
-
-    Text is title + space + description, trimmed; blank texts are left out.  Returns key,
-    carried columns, predicted_category, confidence (6 dp) and model_version.
+def score_texts(docs: DataFrame, key: str, weights: DataFrame, labels: list[str], version: str,
+                title: str = "title", description: str = "description",
+                carry: list[str] | None = None) -> DataFrame:
+    """Score documents with a stored weights table, each where it is.
+
+    Text is title + space + description, trimmed.  Returns key, carried columns,
+    predicted_category, confidence (6 dp) and model_version; a blank text has no category
+    and no confidence.
     """
     ft.check_version(weights, version)
     terms, intercepts = ft.wide_weights(weights, version, labels)
+    carry = carry or []
     text = tx.scoring_text(title, description)
-    ready = docs.where(text != "").select(key, *(carry or []), text.alias("_text"))
-    scored = ft.linear_scores(ready, key, F.col("_text"), terms, intercepts, carry)
+    ready = docs.select(key, *carry, text.alias("_scored"), (text != "").alias("_filled"))
+    scored = ft.linear_scores(ready, key, F.col("_scored"), terms, intercepts, [*carry, "_filled"])
     best, prob = ft.softmax_top(F.col("scores"), labels)
-    return scored.select(key, *(carry or []), best.alias("predicted_category"),
-                         F.bround(prob, 6).alias("confidence"), F.lit(version).alias("model_version"))
+    filled = F.col("_filled")
+    return scored.select(key, *carry, F.when(filled, best).alias("predicted_category"),
+                         F.when(filled, F.bround(prob, 6)).alias("confidence"),
+                         F.lit(version).alias("model_version"))
+
+
+def predict_with_weights(docs: DataFrame, key: str, weights: DataFrame, labels: list[str], version: str,
+                         title: str = "title", description: str = "description",
+                         carry: list[str] | None = None) -> DataFrame:
+    """:func:`score_texts` without the blank texts."""
+    return (score_texts(docs, key, weights, labels, version, title, description, carry)
+            .where(F.col("predicted_category").isNotNull()))
 
 
 def version_exists(weights: DataFrame, version: str) -> bool:

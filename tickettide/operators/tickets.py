@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickettide.functions import text as tx
+from tickettide.operators import features as ft
 from tickettide.operators import model as md
 from tickettide.operators.numbering import number_in_order
+from tickettide.session import ensure_checkpoint_dir
 from tickettide.sources.tables import (
-    DEFAULT_PRIORITY, DEFAULT_STATUS, MAX_TITLE_CHARS, TICKET_COLUMNS, TICKET_PRIORITIES,
-    TICKET_STATUSES)
+    DEFAULT_PRIORITY, DEFAULT_STATUS, MAX_TITLE_CHARS, PREDICTION_COLUMNS, TICKET_COLUMNS,
+    TICKET_PRIORITIES, TICKET_STATUSES)
 
 OPS = ("create", "update", "set_status", "delete")
 # Width of a seq bucket for the two-level scans and the create numbering.
@@ -144,167 +146,226 @@ def validate_commands(commands: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------ classification
 
-def classify_or_degrade(tickets: DataFrame, weights: DataFrame, labels: list[str], version: str) -> DataFrame:
+def classify_or_degrade(tickets: DataFrame, weights: DataFrame, labels: list[str], version: str,
+                        carry: list[str] | None = None) -> DataFrame:
     """Prediction fields for every ticket: predicted, failed (blank text) or unavailable.
 
-    ``tickets`` needs id, title, description and created_at.  When the version has no
-    weights every row is 'unavailable'; the four value fields are null unless predicted.
+    ``tickets`` needs id, title, description, created_at and the columns to ``carry`` along.
+    When the version has no weights every row is 'unavailable'; the four value fields are
+    null unless predicted.
     """
-    base = tickets.select("id", "title", "description", "created_at")
+    carry = carry or []
+    base = tickets.select("id", "title", "description", "created_at", *carry)
     if not md.version_exists(weights, version):
-        return base.select("id", F.lit(None).cast("string").alias("predicted_category"),
+        return base.select("id", *carry, F.lit(None).cast("string").alias("predicted_category"),
                            F.lit(None).cast("decimal(8,6)").alias("prediction_confidence"),
                            F.lit(None).cast("string").alias("model_version"),
                            F.lit("unavailable").alias("prediction_status"),
                            F.lit(None).cast("timestamp").alias("prediction_created_at"))
-    text = tx.scoring_text()
-    scored = md.predict_with_weights(base.where(text != ""), "id", weights, labels, version,
-                                     carry=["created_at"])
-    predicted = scored.select(
-        "id", "predicted_category", F.col("confidence").cast("decimal(8,6)").alias("prediction_confidence"),
-        "model_version", F.lit("predicted").alias("prediction_status"),
-        F.col("created_at").alias("prediction_created_at"))
-    failed = base.where(text == "").select(
-        "id", F.lit(None).cast("string").alias("predicted_category"),
-        F.lit(None).cast("decimal(8,6)").alias("prediction_confidence"),
-        F.lit(None).cast("string").alias("model_version"), F.lit("failed").alias("prediction_status"),
-        F.lit(None).cast("timestamp").alias("prediction_created_at"))
-    return predicted.unionByName(failed)
+    scored = md.score_texts(base, "id", weights, labels, version, carry=["created_at", *carry])
+    # A blank text has no category; the model did not predict it.
+    predicted = F.col("predicted_category").isNotNull()
+    return scored.select(
+        "id", *carry, "predicted_category", F.col("confidence").cast("decimal(8,6)").alias("prediction_confidence"),
+        F.when(predicted, F.col("model_version")).alias("model_version"),
+        F.when(predicted, F.lit("predicted")).otherwise(F.lit("failed")).alias("prediction_status"),
+        F.when(predicted, F.col("created_at")).alias("prediction_created_at"))
 
 
 # ------------------------------------------------------------------- applying commands
 
-def _last(struct_col: Column) -> Column:
-    """Aggregate: the struct with the highest leading seq (nulls ignored)."""
-    return F.max(struct_col)
+STATE_FIELDS = ("title", "description", "status", "priority")
+STATE_TYPE = "struct<title:string,description:string,status:string,priority:string>"
 
 
-def apply_commands(tickets: DataFrame, commands: DataFrame, classify, high_water: int | None = None,
-                   seen_seq: int | None = None, bucket: int = SEQ_BUCKET) -> tuple[DataFrame, DataFrame]:
-    """Apply ordered commands to a ticket table.
+def command_steps(tickets: DataFrame, commands: DataFrame, high_water: int | None = None,
+                  seen: DataFrame | None = None, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """What each command does to a ticket table, one row per ``seq``.
 
-    ``classify(rows)`` gives the prediction fields of new tickets (id, title, description,
-    created_at in; see :func:`classify_or_degrade`).  ``high_water`` is the highest id ever
-    held (default: the table's largest id); ``seen_seq`` marks seqs up to it as already
-    applied (replays).  Returns (new table, outcomes: seq, op, id, outcome).
+    ``id`` is the ticket (for an accepted create the new id, for a rejected one null) and
+    ``sent_id`` the id the command carried.  ``before`` and ``after`` hold the ticket's title,
+    description, status and priority around the command, null where it does not exist; they
+    are null when the command is rejected.  ``repeats`` counts further copies of the command.
+    ``high_water`` is the highest id ever held (default: the table's largest id); ``seen``
+    lists seqs that were applied before, whose rows are all replays.
     """
     if high_water is None:
         high_water = tickets.agg(F.max("id")).first()[0] or 0
-
-    # Replays: copies share a seq; the first copy (or any seq <= seen_seq) is the command.
-    per_seq = (commands.groupBy("seq")
-               .agg(F.first(F.struct("ts", "op", "id", "title", "description", "status", "priority")).alias("c"),
-                    F.count(F.lit(1)).alias("_copies"))
-               .select("seq", "c.*", "_copies"))
-    fresh = per_seq if seen_seq is None else per_seq.where(F.col("seq") > seen_seq)
-    extra = F.col("_copies") - 1
-    if seen_seq is not None:
-        extra = F.when(F.col("seq") <= seen_seq, F.col("_copies")).otherwise(extra)
-    replays = per_seq.select("seq", "op", "id", extra.alias("_n"))
-    replay_rows = (replays.where(F.col("_n") > 0)
-                   .select("seq", "op", "id", F.explode(F.array_repeat(F.lit("replay"), F.col("_n").cast("int")))
-                           .alias("outcome")))
-    cmds = fresh.withColumn("reason", command_reason()).withColumn("_b", F.floor(F.col("seq") / bucket))
+    no_state = F.lit(None).cast(STATE_TYPE)
+
+    def step(rows: DataFrame, ticket: Column, outcome: Column, before: Column = no_state,
+             after: Column = no_state) -> DataFrame:
+        return rows.select("seq", "ts", "op", ticket.cast("long").alias("id"), "sent_id", outcome.alias("outcome"),
+                           before.cast(STATE_TYPE).alias("before"), after.cast(STATE_TYPE).alias("after"), "repeats")
+
+    cmds = (commands.groupBy("seq")
+            .agg(F.first(F.struct("ts", "op", "id", "title", "description", "status", "priority")).alias("c"),
+                 (F.count(F.lit(1)) - 1).alias("repeats"))
+            .select("seq", "c.*", F.col("c.id").alias("sent_id"), "repeats")
+            .withColumns({"reason": command_reason(), "_b": F.floor(F.col("seq") / bucket)}))
+    replayed = []
+    if seen is not None:
+        seen = seen.select("seq").distinct()
+        replayed = [step(cmds.join(seen, "seq", "left_semi"), F.col("id"), F.lit("replay"))]
+        cmds = cmds.join(seen, "seq", "left_anti")
 
     # Accepted creates: dense ids in seq order above the high-water mark.
-    creates = cmds.where((F.col("op") == "create") & F.col("reason").isNull())
-    numbered = number_in_order(creates, ["seq"], F.col("_b"), "_n")
-    new_rows = numbered.select(
-        (F.lit(high_water) + F.col("_n")).cast("long").alias("id"), "title", "description",
-        F.when(F.coalesce(F.col("status"), F.lit("")) == "", F.lit(DEFAULT_STATUS)).otherwise(F.col("status")).alias("status"),
-        F.when(F.coalesce(F.col("priority"), F.lit("")) == "", F.lit(DEFAULT_PRIORITY)).otherwise(F.col("priority")).alias("priority"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"), F.col("seq").alias("_birth"))
-    create_out = (cmds.where(F.col("op") == "create").join(numbered.select("seq", "_n"), "seq", "left")
-                  .select("seq", "op", (F.lit(high_water) + F.col("_n")).cast("long").alias("id"),
-                          F.coalesce(F.col("reason"), F.lit("applied")).alias("outcome")))
+    accepted = number_in_order(cmds.where((F.col("op") == "create") & F.col("reason").isNull()), ["seq"],
+                               F.col("_b"), "_n")
+
+    def given(name: str, default: str) -> Column:
+        return F.when(F.coalesce(F.col(name), F.lit("")) == "", F.lit(default)).otherwise(F.col(name)).alias(name)
+
+    created = step(accepted, F.lit(high_water) + F.col("_n"), F.lit("applied"),
+                   after=F.struct("title", "description", given("status", DEFAULT_STATUS),
+                                  given("priority", DEFAULT_PRIORITY)))
+    targets = F.coalesce(F.col("op").isin("update", "set_status", "delete"), F.lit(False))
+    refused = step(cmds.where(~targets & F.col("reason").isNotNull()),
+                   F.when(F.col("op") == "create", F.lit(None)).otherwise(F.col("id")), F.col("reason"))
 
     # Births: ids of the initial table exist from the start; new ids from their create.
-    births = (tickets.select("id", F.lit(-1).cast("long").alias("_birth"))
-              .unionByName(new_rows.select("id", "_birth")))
+    births = (tickets.select("id", F.lit(-1).cast("long").alias("_birth"),
+                             F.struct(*STATE_FIELDS).cast(STATE_TYPE).alias("_initial"))
+              .unionByName(created.select("id", F.col("seq").alias("_birth"), F.col("after").alias("_initial"))))
     # Per-id facts are attached through the (id, bucket) keys, so no join ever has a
     # single hot id as its key on the command side.
-    targeted = cmds.where(F.col("op").isin("update", "set_status", "delete"))
-    keys = targeted.where(F.col("id").isNotNull()).select("id", "_b").distinct().join(births, "id", "left")
+    targeted = cmds.where(targets)
+    keys = (targeted.where(F.col("id").isNotNull()).select("id", "_b").distinct()
+            .join(births.select("id", "_birth"), "id", "left"))
     targeted = targeted.join(keys, ["id", "_b"], "left")
     deaths = (targeted.where((F.col("op") == "delete") & (F.col("seq") > F.col("_birth")))
               .groupBy("id").agg(F.min("seq").alias("_death")))
-    keyed_deaths = keys.select("id", "_b").join(deaths, "id")
-    targeted = targeted.join(keyed_deaths, ["id", "_b"], "left")
-    exists = (F.col("_birth").isNotNull() & (F.col("seq") > F.col("_birth"))
-              & (F.col("_death").isNull() | (F.col("seq") <= F.col("_death"))))
-    targeted = targeted.withColumn("_exists", F.coalesce(exists, F.lit(False)))
-    applied = targeted.where(F.col("_exists") & F.col("reason").isNull())
-
-    # Initial values of every id touched by an applied change.
-    base = (tickets.select("id", "title", "description", "status", "priority", "updated_at")
-            .unionByName(new_rows.select("id", "title", "description", "status", "priority", "updated_at")))
-    mods = applied.where(F.col("op").isin("update", "set_status")).select(
-        "id", "seq", "ts", "op", "_b",
+    targeted = targeted.join(keys.select("id", "_b").join(deaths, "id"), ["id", "_b"], "left")
+    exists = F.coalesce((F.col("seq") > F.col("_birth"))
+                        & (F.col("_death").isNull() | (F.col("seq") <= F.col("_death"))), F.lit(False))
+    failed = step(targeted.where(~exists | F.col("reason").isNotNull()), F.col("id"),
+                  F.when(exists, F.col("reason")).otherwise(F.lit("not_found")))
+
+    valid = targeted.where(exists & F.col("reason").isNull()).select(
+        "id", "seq", "ts", "op", "_b", "sent_id", "repeats",
         F.when(F.col("op") == "update", F.struct(F.col("seq").alias("s"), "title", "description", "priority"))
         .alias("_u"),
-        F.struct(F.col("seq").alias("s"), F.col("status").alias("v")).alias("_st"))
+        F.when(F.col("op") != "delete", F.struct(F.col("seq").alias("s"), F.col("status").alias("v"))).alias("_st"))
     # Level 1: last change per (id, bucket); level 2: last change before each bucket.
-    per_bucket = mods.groupBy("id", "_b").agg(_last(F.col("_u")).alias("_bu"), _last(F.col("_st")).alias("_bst"))
-    before = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    initial = base.select("id", F.col("title").alias("_t0"), F.col("description").alias("_d0"),
-                          F.col("status").alias("_s0"), F.col("priority").alias("_p0"))
-    entering = (per_bucket.select("id", "_b", F.max("_bu").over(before).alias("_eu"),
-                                  F.max("_bst").over(before).alias("_est"))
-                 .join(initial, "id"))
+    per_bucket = valid.groupBy("id", "_b").agg(F.max("_u").alias("_bu"), F.max("_st").alias("_bst"))
+    earlier = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    entering = (per_bucket.select("id", "_b", F.max("_bu").over(earlier).alias("_eu"),
+                                  F.max("_bst").over(earlier).alias("_est"))
+                .join(births.select("id", "_initial"), "id"))
     inner = Window.partitionBy("id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (mods.join(entering, ["id", "_b"])
+    scanned = (valid.join(entering, ["id", "_b"])
                .withColumn("_pu", F.coalesce(F.max("_u").over(inner), F.col("_eu")))
                .withColumn("_pst", F.coalesce(F.max("_st").over(inner), F.col("_est"))))
-    prev_title = F.when(F.col("_pu").isNotNull(), F.col("_pu.title")).otherwise(F.col("_t0"))
-    prev_desc = F.when(F.col("_pu").isNotNull(), F.col("_pu.description")).otherwise(F.col("_d0"))
-    prev_prio = F.when(F.col("_pu").isNotNull(), F.col("_pu.priority")).otherwise(F.col("_p0"))
-    prev_status = F.when(F.col("_pst").isNotNull(), F.col("_pst.v")).otherwise(F.col("_s0"))
-    new_status = F.col("_st.v")
-    changed = (~new_status.eqNullSafe(prev_status)) | (
-        (F.col("op") == "update") & (~F.col("_u.title").eqNullSafe(prev_title)
-                                     | ~F.col("_u.description").eqNullSafe(prev_desc)
-                                     | ~F.col("_u.priority").eqNullSafe(prev_prio)))
-    scanned = scanned.withColumn("_changed", changed)
-
-    finals = scanned.groupBy("id").agg(
-        _last(F.col("_u")).alias("_fu"), _last(F.col("_st")).alias("_fst"),
-        F.max(F.when(F.col("_changed"), F.struct("seq", "ts"))).alias("_fts"))
-    deleted = deaths.select("id")
-
-    current = (tickets.unionByName(
-        new_rows.drop("_birth").join(classify(new_rows.select("id", "title", "description", "created_at")), "id")
-        .select(TICKET_COLUMNS)))
-    result = (current.join(deleted, "id", "left_anti").join(finals, "id", "left")
-              .select(
-                  "id",
-                  F.when(F.col("_fu").isNotNull(), F.col("_fu.title")).otherwise(F.col("title")).alias("title"),
-                  F.when(F.col("_fu").isNotNull(), F.col("_fu.description")).otherwise(F.col("description")).alias("description"),
-                  F.when(F.col("_fst").isNotNull(), F.col("_fst.v")).otherwise(F.col("status")).alias("status"),
-                  F.when(F.col("_fu").isNotNull(), F.col("_fu.priority")).otherwise(F.col("priority")).alias("priority"),
-                  "predicted_category", "prediction_confidence", "model_version", "prediction_status",
-                  "prediction_created_at", "created_at",
-                  F.when(F.col("_fts").isNotNull(), F.col("_fts.ts")).otherwise(F.col("updated_at")).alias("updated_at")))
-
-    target_out = (targeted.join(scanned.select("seq", "_changed"), "seq", "left")
-                  .select("seq", "op", "id", F.when(~F.col("_exists"), F.lit("not_found"))
-                          .when(F.col("reason").isNotNull(), F.col("reason"))
-                          .when(F.col("op") == "delete", F.lit("applied"))
-                          .when(~F.coalesce(F.col("_changed"), F.lit(True)), F.lit("no_change"))
-                          .otherwise(F.lit("applied")).alias("outcome")))
-    unknown_out = cmds.where(~F.coalesce(F.col("op").isin(*OPS), F.lit(False))).select(
-        "seq", "op", "id", F.lit("unknown_op").alias("outcome"))
-    outcomes = create_out.unionByName(target_out).unionByName(unknown_out).unionByName(replay_rows)
-    return result, outcomes
-
-
-def next_high_water(tickets_high_water: int, outcomes: DataFrame) -> int:
-    """Highest id ever held after a batch: the old mark or the largest created id."""
-    created = (outcomes.where((F.col("op") == "create") & (F.col("outcome") == "applied"))
-               .agg(F.max("id")).first()[0])
-    return max(tickets_high_water, created or 0)
-
-
-# ------------------------------------------------------------------ arrival monitoring
+
+    def latest(change: str, value: str, field: str) -> Column:
+        return (F.when(F.col(change).isNotNull(), F.col(f"{change}.{value}"))
+                .otherwise(F.col(f"_initial.{field}")).alias(field))
+
+    def sent(name: str) -> Column:
+        return F.when(F.col("op") == "update", F.col(f"_u.{name}")).otherwise(F.col(f"_before.{name}")).alias(name)
+
+    scanned = (scanned
+               .withColumn("_before", F.struct(latest("_pu", "title", "title"), latest("_pu", "description", "description"),
+                                               latest("_pst", "v", "status"), latest("_pu", "priority", "priority")))
+               .withColumn("_after", F.when(F.col("op") != "delete", F.struct(
+                   sent("title"), sent("description"), F.col("_st.v").alias("status"), sent("priority")))))
+    changed = step(scanned, F.col("id"),
+                   F.when(F.col("_after").eqNullSafe(F.col("_before")), F.lit("no_change")).otherwise(F.lit("applied")),
+                   F.col("_before"), F.col("_after"))
+    steps = created
+    for part in (refused, failed, changed, *replayed):
+        steps = steps.unionByName(part)
+    return steps
+
+
+def outcomes_of(steps: DataFrame) -> DataFrame:
+    """seq, op, id, outcome: one row per command received, repeated copies as 'replay'."""
+    copies = steps.where(F.col("repeats") > 0).select(
+        "seq", "op", F.col("sent_id").alias("id"),
+        F.explode(F.array_repeat(F.lit("replay"), F.col("repeats").cast("int"))).alias("outcome"))
+    return steps.select("seq", "op", "id", "outcome").unionByName(copies)
+
+
+def apply_commands(tickets: DataFrame, commands: DataFrame, classify, high_water: int | None = None,
+                   seen: DataFrame | None = None, bucket: int = SEQ_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """Apply ordered commands to a ticket table: (new table, outcomes: seq, op, id, outcome).
+
+    The steps (see :func:`command_steps`) are worked out once and checkpointed; table and
+    outcomes both derive from them.  ``classify(rows)`` gives the prediction fields of new
+    tickets (id, title, description, created_at in; see :func:`classify_or_degrade`) and is
+    called only when there are any.
+    """
+    ensure_checkpoint_dir(tickets.sparkSession)
+    steps = command_steps(tickets, commands, high_water, seen, bucket).checkpoint()
+    applied = steps.where(F.col("outcome") == "applied")
+    current = tickets.select(TICKET_COLUMNS)
+    created = applied.where(F.col("op") == "create").select(
+        "id", "after.*", F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+    if not created.isEmpty():
+        predictions = classify(created.select("id", "title", "description", "created_at"))
+        current = current.unionByName(created.join(predictions, "id").select(TICKET_COLUMNS))
+    last = applied.groupBy("id").agg(F.max_by(F.struct("op", "ts", "after"), "seq").alias("_last"))
+    touched = F.col("_last").isNotNull()
+    new = {name: F.when(touched, F.col(f"_last.after.{name}")).otherwise(F.col(name)) for name in STATE_FIELDS}
+    new["updated_at"] = F.when(touched, F.col("_last.ts")).otherwise(F.col("updated_at"))
+    table = (current.join(last, "id", "left").where(~touched | (F.col("_last.op") != "delete"))
+             .withColumns(new).select(TICKET_COLUMNS))
+    return table, outcomes_of(steps)
+
+
+def ticket_history(steps: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """One row per applied command and field it changed, with the old and the new value.
+
+    ``position`` is the command's place by seq among its ticket's applied commands.  It is
+    counted per (id, seq bucket) first, so the commands of a hot ticket are spread over tasks.
+    """
+    applied = steps.where(F.col("outcome") == "applied").withColumn("_b", F.floor(F.col("seq") / bucket))
+    earlier = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (applied.groupBy("id", "_b").agg(F.count(F.lit(1)).alias("_n"))
+               .select("id", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy("id", "_b").orderBy("seq"))
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"before.{name}").alias("old_value"),
+                                F.col(f"after.{name}").alias("new_value")) for name in STATE_FIELDS])
+    return (applied.join(offsets, ["id", "_b"])
+            .withColumn("position", (F.col("_offset") + place).cast("long"))
+            .select("id", "position", "seq", "ts", "op", F.inline(fields))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def backfill_predictions(tickets: DataFrame, weights: DataFrame, labels: list[str], version: str,
+                         now: Column) -> DataFrame:
+    """Classify the tickets that have no prediction; those already predicted stay as they are.
+
+    Newly predicted tickets get ``now`` as prediction time, and every ticket with a changed
+    value gets it as update time.  A version without weights is an error.
+    """
+    ft.check_version(weights, version)
+    done = F.coalesce(F.col("prediction_status") == "predicted", F.lit(False))
+    waiting = tickets.where(~done).select(F.struct(TICKET_COLUMNS).alias("_row"), "title", "description",
+                                          now.alias("created_at"), "id")
+    scored = classify_or_degrade(waiting, weights, labels, version, carry=["_row"])
+    changed = ~F.struct(*PREDICTION_COLUMNS).eqNullSafe(F.struct(*[F.col(f"_row.{c}") for c in PREDICTION_COLUMNS]))
+    filled = scored.select(*[F.col(c) if c in PREDICTION_COLUMNS else F.col(f"_row.{c}")
+                             for c in TICKET_COLUMNS if c != "updated_at"],
+                           F.when(changed, now).otherwise(F.col("_row.updated_at")).alias("updated_at"))
+    return tickets.where(done).select(TICKET_COLUMNS).unionByName(filled)
+
+
+# --------------------------------------------------------------------------- monitoring
+
+def ticket_backlog(tickets: DataFrame, now: Column) -> DataFrame:
+    """Unresolved tickets per predicted category and priority: how many wait, how many of
+    them nobody has touched, and how old they are at ``now``.
+
+    Tickets without a predicted category form their own groups.  The median is exact: it
+    is taken over counts per distinct age, so its state is bounded by the distinct seconds.
+    """
+    age = (F.unix_micros(now) - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
+    return (tickets.where(~F.col("status").eqNullSafe(F.lit("resuelto")))
+            .groupBy("predicted_category", "priority")
+            .agg(F.count(F.lit(1)).alias("unresolved"), F.count_if(F.col("status") == "pendiente").alias("untouched"),
+                 F.min("created_at").alias("oldest_created_at"), F.median(age).alias("median_age_hours")))
+
 
 def command_lateness(commands: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     """Per arrival day: commands, late arrivals and the largest lateness in seconds.

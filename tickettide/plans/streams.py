@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickettide.operators import tickets as tk
+from tickettide.plans.tickets import DEFAULT_VERSION, ticket_classifier
 from tickettide.session import scratch_dir
 from tickettide.sources import tables as tb
 from tickettide.streaming import commands as sc
 
-DEFAULT_VERSION = "v0.1"
-
 
 def _commands(data_dir: str) -> str:
     """The command table as a stream source, whether it is one file or a folder of part files.
@@ -26,12 +24,6 @@ def _commands(data_dir: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _classifier(spark: SparkSession, data_dir: str, version: str):
-    weights = tb.load_table(spark, data_dir, "model_weights")
-    labels = tb.label_list(tb.load_label_set(spark, data_dir))
-    return lambda rows: tk.classify_or_degrade(rows, weights, labels, version)
-
-
 def stream_command_rejections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "stream_command_rejections")
     return sc.run_command_rejections(spark, _commands(data_dir), out)
@@ -41,11 +33,11 @@ def stream_classify_creates(spark: SparkSession, data_dir: str, version: str = D
                             out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "stream_classify_creates")
     high_water = tb.load_tickets(spark, data_dir).agg(F.max("id")).first()[0] or 0
-    return sc.run_classify_creates(spark, _commands(data_dir), high_water, _classifier(spark, data_dir, version), out)
+    return sc.run_classify_creates(spark, _commands(data_dir), high_water, ticket_classifier(spark, data_dir, version), out)
 
 
 def stream_apply_commands(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION,
                           out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "stream_apply_commands")
     return sc.run_apply_commands(spark, _commands(data_dir), tb.load_tickets(spark, data_dir),
-                                 _classifier(spark, data_dir, version), out)
+                                 ticket_classifier(spark, data_dir, version), out)

@@ -11,6 +11,8 @@ from tickettide.session import scratch_dir
 from tickettide.sources import tables as tb
 
 DEFAULT_VERSION = "v0.1"
+# The moment that reports and backfills take as the present.
+REPORT_TIME = "2027-02-01T00:00:00Z"
 
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,23 +48,26 @@ def validate_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return tk.validate_commands(tb.load_commands(spark, data_dir))
 
 
-def _classifier(spark: SparkSession, data_dir: str, version: str):
-    weights = tb.load_table(spark, data_dir, "model_weights")
-    labels = tb.label_list(tb.load_label_set(spark, data_dir))
-    return lambda rows: tk.classify_or_degrade(rows, weights, labels, version)
+def ticket_classifier(spark: SparkSession, data_dir: str, version: str):
+    """Classifies tickets with a stored model, which is read only when it is called."""
+    def classify(rows: DataFrame) -> DataFrame:
+        return tk.classify_or_degrade(rows, tb.load_table(spark, data_dir, "model_weights"),
+                                      tb.label_list(tb.load_label_set(spark, data_dir)), version)
+
+    return classify
 
 
 def classify_or_degrade(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    return _classifier(spark, data_dir, version)(tb.load_tickets(spark, data_dir))
+    return ticket_classifier(spark, data_dir, version)(tb.load_tickets(spark, data_dir))
 
 
-def _apply(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None, version: str,
-           name: str) -> tuple[DataFrame, DataFrame]:
+def _apply(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None,
+           version: str = DEFAULT_VERSION) -> tuple[DataFrame, DataFrame]:
     tickets = tb.load_tickets(spark, data_dir)
     commands = tb.load_commands(spark, data_dir)
     if ops is not None:
         commands = commands.where(F.col("op").isin(*ops))
-    return tk.apply_commands(tickets, commands, _classifier(spark, data_dir, version))
+    return tk.apply_commands(tickets, commands, ticket_classifier(spark, data_dir, version))
 
 
 def _write_outcomes(spark: SparkSession, outcomes: DataFrame, name: str, out: str | None) -> None:
@@ -73,7 +78,7 @@ def _write_outcomes(spark: SparkSession, outcomes: DataFrame, name: str, out: st
 def apply_ticket_commands(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION,
                           out: str | None = None) -> DataFrame:
     """The ticket table after every command, written to a new folder with the outcomes."""
-    table, outcomes = _apply(spark, data_dir, None, version, "apply_ticket_commands")
+    table, outcomes = _apply(spark, data_dir, None, version)
     out = out or scratch_dir(spark, "apply_ticket_commands")
     _write_outcomes(spark, outcomes, "apply_ticket_commands", out)
     table.write.mode("errorifexists").parquet(f"{out}/tickets")
@@ -81,31 +86,52 @@ def apply_ticket_commands(spark: SparkSession, data_dir: str, version: str = DEF
 
 
 def command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, outcomes = _apply(spark, data_dir, None, DEFAULT_VERSION, "command_outcomes")
-    return outcomes
+    """What each command did: applied, rejected with a reason, not found, no change or replay."""
+    return tk.outcomes_of(tk.command_steps(tb.load_tickets(spark, data_dir), tb.load_commands(spark, data_dir)))
+
+
+def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that the commands made to a ticket, field by field, for audits."""
+    return tk.ticket_history(tk.command_steps(tb.load_tickets(spark, data_dir), tb.load_commands(spark, data_dir)))
+
+
+def backfill_predictions(spark: SparkSession, data_dir: str, version: str = "v0.2", now: str = REPORT_TIME,
+                         out: str | None = None) -> DataFrame:
+    """Classify the tickets stored without a prediction and write the new table to a new folder."""
+    table = tk.backfill_predictions(
+        tb.load_tickets(spark, data_dir), tb.load_table(spark, data_dir, "model_weights"),
+        tb.label_list(tb.load_label_set(spark, data_dir)), version, F.lit(now).cast("timestamp"))
+    path = f"{out or scratch_dir(spark, 'backfill_predictions')}/tickets"
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ticket_backlog(spark: SparkSession, data_dir: str, now: str = REPORT_TIME) -> DataFrame:
+    """What support has not resolved yet, per predicted category and priority."""
+    return tk.ticket_backlog(tb.load_tickets(spark, data_dir), F.lit(now).cast("timestamp"))
 
 
 def insert_tickets(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION,
                    out: str | None = None) -> DataFrame:
-    table, outcomes = _apply(spark, data_dir, ("create",), version, "insert_tickets")
+    table, outcomes = _apply(spark, data_dir, ("create",), version)
     _write_outcomes(spark, outcomes.where(F.col("outcome") != "applied"), "insert_tickets", out)
     return table
 
 
 def update_tickets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    table, outcomes = _apply(spark, data_dir, ("update",), DEFAULT_VERSION, "update_tickets")
+    table, outcomes = _apply(spark, data_dir, ("update",))
     _write_outcomes(spark, outcomes.where(~F.col("outcome").isin("applied", "no_change")), "update_tickets", out)
     return table
 
 
 def set_ticket_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    table, outcomes = _apply(spark, data_dir, ("set_status",), DEFAULT_VERSION, "set_ticket_status")
+    table, outcomes = _apply(spark, data_dir, ("set_status",))
     _write_outcomes(spark, outcomes.where(~F.col("outcome").isin("applied", "no_change")), "set_ticket_status", out)
     return table
 
 
 def delete_tickets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    table, outcomes = _apply(spark, data_dir, ("delete",), DEFAULT_VERSION, "delete_tickets")
+    table, outcomes = _apply(spark, data_dir, ("delete",))
     _write_outcomes(spark, outcomes.where(F.col("outcome") == "not_found"), "delete_tickets", out)
     return table
 

@@ -16,11 +16,16 @@ left by the latest committed batch before it, never the one it is writing.
 The ticket table is kept merge-on-read: a batch writes only the rows it changed plus
 tombstones for deleted ids, so its cost follows the batch, not the table.  The current
 table is the base table overlaid with the latest version of every changed id.
+
+Commands take effect in seq order.  When one arrives after commands that follow it, new
+ids and later effects may change, so that batch applies all commands received so far again
+and writes the whole table and all outcomes; they stand in for those of earlier batches.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,47 +107,19 @@ def _commit(spark: SparkSession, out: str, batch_id: int, state: dict) -> None:
         .write.mode("overwrite").json(f"{out}/commits/batch={batch_id}")
 
 
-def _fresh_commands(batch: DataFrame, seen_seq: int | None) -> DataFrame:
-    return batch if seen_seq is None else batch.where(F.col("seq") > seen_seq)
-
-
-# ---------------------------------------------------------------------- classify creates
+def _live_batches(spark: SparkSession, out: str, name: str, before: int | None = None) -> DataFrame | None:
+    """Output ``name`` of the batches that count, with their ``batch``; None if there are none.
 
-def run_classify_creates(spark: SparkSession, source: str, base_high_water: int, classify, out: str,
-                         max_files: int | None = None) -> DataFrame:
-    """Append accepted creations with ids above the table's high-water mark.
-
-    Rejected creations go to ``out/rejected`` with their reason.  The result does not
-    depend on batch boundaries or restarts.
+    These are the committed batches below ``before``, from the last one that wrote everything.
     """
-    stream = command_stream(spark, source, max_files).where(F.col("op") == "create")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state = _last_commit(spark, out, batch_id) or {"seq": None, "id": base_high_water}
-        fresh = _fresh_commands(batch, state["seq"])
-        empty = spark.createDataFrame([], TICKET_SCHEMA)
-        table, outcomes = tk.apply_commands(empty, fresh, classify, high_water=state["id"])
-        outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch={batch_id}")
-        table.write.mode("overwrite").parquet(f"{out}/tickets/batch={batch_id}")
-        (outcomes.where(~F.col("outcome").isin("applied", "replay"))
-         .write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}"))
-        marks = spark.read.parquet(f"{out}/outcomes/batch={batch_id}").agg(
-            F.max("seq").alias("seq"),
-            F.max(F.when(F.col("outcome") == "applied", F.col("id"))).alias("id")).first()
-        seqs = [x for x in (marks["seq"], state["seq"]) if x is not None]
-        _commit(spark, out, batch_id, {"seq": max(seqs) if seqs else None, "id": max(state["id"], marks["id"] or 0)})
-
-    _run(stream.writeStream.foreachBatch(process), f"{out}/checkpoint")
-    return appended_tickets(spark, out)
-
-
-def appended_tickets(spark: SparkSession, out: str) -> DataFrame:
-    if not _batch_ids(spark, f"{out}/tickets"):
-        return spark.createDataFrame([], TICKET_SCHEMA)
-    return spark.read.parquet(f"{out}/tickets").select(TICKET_COLUMNS)
+    commit = _last_commit(spark, out, sys.maxsize if before is None else before)
+    if commit is None:
+        return None
+    rows = spark.read.parquet(f"{out}/{name}")
+    return rows.where(F.col("batch").between(commit["whole"], commit["batch"]))
 
 
-# ------------------------------------------------------------------------ apply commands
+# -------------------------------------------------------------------------- the table
 
 def current_tickets(spark: SparkSession, base: DataFrame, out: str, before: int | None = None,
                     ids: DataFrame | None = None) -> DataFrame:
@@ -151,44 +128,75 @@ def current_tickets(spark: SparkSession, base: DataFrame, out: str, before: int
     ``before`` limits the overlay to batches below it; ``ids`` restricts the result to
     those ids (a semi-join, so only touched rows are read into the batch).
     """
-    rows = base.select(TICKET_COLUMNS).withColumns({"_batch": F.lit(-1).cast("long"), "_deleted": F.lit(False)})
-    if _batch_ids(spark, f"{out}/changes"):
-        changes = spark.read.parquet(f"{out}/changes").withColumn("_batch", F.col("batch").cast("long")).drop("batch")
-        if before is not None:
-            changes = changes.where(F.col("_batch") < before)
-        rows = rows.unionByName(changes.select(*TICKET_COLUMNS, "_batch", "_deleted"))
+    rows = base.select(TICKET_COLUMNS).withColumns({"batch": F.lit(-1).cast("long"), "_deleted": F.lit(False)})
+    changes = _live_batches(spark, out, "changes", before)
+    if changes is not None:
+        rows = rows.unionByName(changes.withColumn("batch", F.col("batch").cast("long")))
     if ids is not None:
         rows = rows.join(ids, "id", "left_semi")
-    latest = (rows.groupBy("id").agg(F.max_by(F.struct(*TICKET_COLUMNS, "_deleted"), "_batch").alias("t"))
+    latest = (rows.groupBy("id").agg(F.max_by(F.struct(*TICKET_COLUMNS, "_deleted"), "batch").alias("t"))
               .select("t.*"))
     return latest.where(~F.col("_deleted")).select(TICKET_COLUMNS)
 
 
-def run_apply_commands(spark: SparkSession, source: str, base: DataFrame, classify, out: str,
-                       max_files: int | None = None) -> DataFrame:
-    """Keep the ticket table current from the command stream; returns the final table."""
-    base_high_water = base.agg(F.max("id")).first()[0] or 0
-    stream = command_stream(spark, source, max_files)
+def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_water: int, classify,
+                  out: str) -> DataFrame:
+    """Apply a stream of commands to ``base``; returns the final table.
 
+    Outcomes go to ``out/outcomes`` and rejected commands with their reason to ``out/rejected``.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        state = _last_commit(spark, out, batch_id) or {"seq": None, "id": base_high_water}
-        targets = batch.where(F.col("id").isNotNull()).select("id").distinct()
-        touched = current_tickets(spark, base, out, before=batch_id, ids=targets)
-        table, outcomes = tk.apply_commands(touched, batch, classify, high_water=state["id"],
-                                            seen_seq=state["seq"])
+        batch.write.mode("overwrite").parquet(f"{out}/commands/batch={batch_id}")
+        arrived = spark.read.parquet(f"{out}/commands/batch={batch_id}")
+        state = _last_commit(spark, out, batch_id) or {"seq": None, "id": high_water, "whole": batch_id}
+        seen, late = None, False
+        overdue = arrived.where(F.col("seq") <= state["seq"]) if state["seq"] is not None else None
+        if overdue is not None and not overdue.isEmpty():
+            log = spark.read.parquet(f"{out}/commands").where(F.col("batch") < batch_id)
+            seen = log.join(overdue, "seq", "left_semi").select("seq").distinct()
+            late = not overdue.join(seen, "seq", "left_anti").isEmpty()
+        if late:
+            everything = spark.read.parquet(f"{out}/commands").where(F.col("batch") <= batch_id)
+            touched, state = base, {**state, "id": high_water, "whole": batch_id}
+            table, outcomes = tk.apply_commands(base, everything, classify, high_water=high_water)
+        else:
+            targets = arrived.where(F.col("id").isNotNull()).select("id").distinct()
+            touched = current_tickets(spark, base, out, before=batch_id, ids=targets)
+            table, outcomes = tk.apply_commands(touched, arrived, classify, high_water=state["id"], seen=seen)
         outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch={batch_id}")
         done = spark.read.parquet(f"{out}/outcomes/batch={batch_id}")
-        deleted = done.where((F.col("op") == "delete") & (F.col("outcome") == "applied")).select("id")
-        changed_ids = done.where((F.col("outcome") == "applied") & F.col("id").isNotNull()).select("id").distinct()
-        upserts = table.join(changed_ids, "id", "left_semi").withColumn("_deleted", F.lit(False))
-        tombstones = (touched.join(deleted, "id", "left_semi").withColumn("_deleted", F.lit(True)))
+        (done.where(~F.col("outcome").isin("applied", "no_change", "replay"))
+         .write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}"))
+        applied = done.where(F.col("outcome") == "applied")
+        upserts = (table.join(applied.select("id").distinct(), "id", "left_semi")
+                   .withColumn("_deleted", F.lit(False)))
+        tombstones = (touched.join(applied.where(F.col("op") == "delete").select("id"), "id", "left_semi")
+                      .withColumn("_deleted", F.lit(True)))
         (upserts.unionByName(tombstones).select(*TICKET_COLUMNS, "_deleted")
          .write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}"))
         marks = done.agg(F.max("seq").alias("seq"),
                          F.max(F.when((F.col("op") == "create") & (F.col("outcome") == "applied"), F.col("id")))
                          .alias("id")).first()
         seqs = [x for x in (marks["seq"], state["seq"]) if x is not None]
-        _commit(spark, out, batch_id, {"seq": max(seqs) if seqs else None, "id": max(state["id"], marks["id"] or 0)})
+        _commit(spark, out, batch_id, {"batch": batch_id, "whole": state["whole"], "seq": max(seqs, default=None),
+                                       "id": max(state["id"], marks["id"] or 0)})
 
     _run(stream.writeStream.foreachBatch(process), f"{out}/checkpoint")
     return current_tickets(spark, base, out)
+
+
+def run_classify_creates(spark: SparkSession, source: str, base_high_water: int, classify, out: str,
+                         max_files: int | None = None) -> DataFrame:
+    """Append accepted creations with ids above the table's high-water mark.
+
+    The result does not depend on batch boundaries, restarts or the order of arrival.
+    """
+    creates = command_stream(spark, source, max_files).where(F.col("op") == "create")
+    return _apply_stream(spark, creates, spark.createDataFrame([], TICKET_SCHEMA), base_high_water, classify, out)
+
+
+def run_apply_commands(spark: SparkSession, source: str, base: DataFrame, classify, out: str,
+                       max_files: int | None = None) -> DataFrame:
+    """Keep the ticket table current from the command stream; returns the final table."""
+    high_water = base.agg(F.max("id")).first()[0] or 0
+    return _apply_stream(spark, command_stream(spark, source, max_files), base, high_water, classify, out)
