@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tickettide.operators.numbering import number_in_order
 from tickettide.plans import corpus as cp
 from tickettide.plans import evaluation as ev
 from tickettide.plans import generation as gen
@@ -173,3 +174,16 @@ def test_split_corpus_writes_disjoint_complete_splits(spark, odd_dir):
     assert groups.groupBy("c", "f").count().where("count > 1").count() == 0
     counts = {(r["label"], r["split"]): r["rows"] for r in cp.split_counts(spark, odd_dir).collect()}
     assert written.count() == sum(counts.values())
+
+
+def test_numbering_spreads_rows_that_share_a_key(spark):
+    # Small partitions would be merged; kept apart, they show how a large table is spread.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        rows = spark.range(5000).select(F.lit("same").alias("k"), (F.col("id") * 7 % 5000).alias("v"))
+        out = number_in_order(rows, ["k", "v"], "n").withColumn("part", F.spark_partition_id()).cache()
+        assert out.count() == 5000 and out.where("n <> v + 1").isEmpty()
+        assert max(r["count"] for r in out.groupBy("part").count().collect()) < 2500
+    finally:
+        spark.conf.unset(merge)

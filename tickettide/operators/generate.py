@@ -20,7 +20,6 @@ GENERATION_SEED = 20260624
 PER_LABEL = 150
 CONTEXT_SLOT = "contexto"
 MAX_FACTOR = 300
-ATTEMPT_BUCKET = 1 << 16
 
 
 class QuotaShortfall(RuntimeError):
@@ -102,9 +101,7 @@ def unique_to_quota(candidates: DataFrame, quotas: DataFrame,
            .join(quotas.select("category", "family", "quota"), ["category", "family"]))
     ensure_checkpoint_dir(candidates.sparkSession)
     while True:
-        bucket = F.concat_ws("|", F.lpad(F.col("_lo").cast("string"), 6, "0"), F.lpad(F.col("ordinal").cast("string"), 6, "0"),
-                             F.lpad(F.floor(F.col("attempt") / ATTEMPT_BUCKET).cast("string"), 12, "0"))
-        numbered = number_in_order(own, ["_lo", "ordinal", "attempt"], bucket, "_g")
+        numbered = number_in_order(own, ["_lo", "ordinal", "attempt"], "_g")
         starts = numbered.groupBy("category", "family").agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("available"))
         ranked = numbered.join(starts, ["category", "family"]).withColumn(
             "_claims", F.col("_g") - F.col("_start") < F.col("quota"))

@@ -21,6 +21,7 @@ from tickettide.functions import text as tx
 from tickettide.operators import features as ft
 
 FEATURE_TERMS = "_terms"
+MAX_ITER = 1000
 
 
 # ------------------------------------------------------------------------------ scoring
@@ -62,7 +63,7 @@ def version_exists(weights: DataFrame, version: str) -> bool:
 # ----------------------------------------------------------------------------- training
 
 def fit_classifier(train: DataFrame, vocabulary: DataFrame, label: str = "category",
-                   text: Column | None = None, C: float = 1.0, max_iter: int = 1000,
+                   text: Column | None = None, C: float = 1.0, max_iter: int = MAX_ITER,
                    tol: float = 1e-8) -> PipelineModel:
     """Fit TF-IDF (fixed vocabulary) + L2 logistic regression on the training rows.
 

@@ -1,39 +1,40 @@
 """Dense 1..n numbering in a total order without a single-partition window.
 
-Rows are grouped into ordered buckets (a bucket expression that never decreases along the
-order); per-bucket counts give each bucket's offset, and a row's number is its rank
-inside its bucket plus that offset.  Only the bucket count table, one row per bucket,
-is ordered globally.
+Rows are range-partitioned and sorted by the order; a row's number is its place inside its
+partition plus the sizes of the partitions before it.  Range partitions follow the rows, not
+any key of theirs, so they stay even when all rows share a prefix, a label or a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1 << 20
+from tickettide.session import ensure_checkpoint_dir
+
 # Copies of one row are expanded in pieces of at most this many rows per task.
 EXPAND_CHUNK = 1 << 16
 
 
-def number_in_order(df: DataFrame, order: list[str], bucket: Column, name: str) -> DataFrame:
+def number_in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
     """Add ``name``: the 1-based position of each row when sorted by ``order``.
 
-    ``order`` must be a total order (ties broken), and ``bucket`` must be monotone in it.
-    Work per task is bounded by the largest bucket, which callers choose so that it is
-    bounded (a seq range, a time window, a hash prefix).
+    ``order`` must be a total order (ties broken).  The sorted rows are checkpointed, since
+    their places must not change between counting and numbering.
     """
-    keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    # The bucket table is small (one row per bucket); a global window over it is cheap.
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    return (keyed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.row_number().over(w)).cast("long"))
-            .drop("_bucket", "_offset"))
+    ensure_checkpoint_dir(df.sparkSession)
+    # The id holds the partition in its upper bits and the place within it in the lower 33.
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_place", 33)
+    # One row per partition.
+    offsets = (placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))
+               .select("_part", F.coalesce(F.sum("_cnt").over(
+                   Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")))
+    inside = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), part == F.col("_part"))
+            .withColumn(name, F.col("_offset") + inside + 1)
+            .drop("_place", "_part", "_offset"))
 
 
 def expand_counted(df: DataFrame, count: str, start: str, name: str, chunk: int = EXPAND_CHUNK) -> DataFrame:

@@ -101,7 +101,7 @@ def list_tickets(tickets: DataFrame, status: str | None = None, priority: str |
     # Descending order as an ascending key: negated epoch micros, then negated id.
     keyed = matched.withColumns({
         "_k1": -F.unix_micros("created_at"), "_k2": -F.col("id")})
-    numbered = number_in_order(keyed, ["_k1", "_k2"], F.floor(F.col("_k1") / F.lit(3_600_000_000)), "position")
+    numbered = number_in_order(keyed, ["_k1", "_k2"], "position")
     total = matched.agg(F.count(F.lit(1)).alias("total"))
     return numbered.crossJoin(total).select("position", "id", "title", "status", "priority",
                                             "created_at", "total")
@@ -210,8 +210,7 @@ def command_steps(tickets: DataFrame, commands: DataFrame, high_water: int | Non
         cmds = cmds.join(seen, "seq", "left_anti")
 
     # Accepted creates: dense ids in seq order above the high-water mark.
-    accepted = number_in_order(cmds.where((F.col("op") == "create") & F.col("reason").isNull()), ["seq"],
-                               F.col("_b"), "_n")
+    accepted = number_in_order(cmds.where((F.col("op") == "create") & F.col("reason").isNull()), ["seq"], "_n")
 
     def given(name: str, default: str) -> Column:
         return F.when(F.coalesce(F.col(name), F.lit("")) == "", F.lit(default)).otherwise(F.col(name)).alias(name)

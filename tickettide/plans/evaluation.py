@@ -12,7 +12,7 @@ from tickettide.functions import text as tx
 from tickettide.operators import features as ft
 from tickettide.operators import metrics as mt
 from tickettide.operators import model as md
-from tickettide.session import scratch_dir
+from tickettide.session import ensure_checkpoint_dir, scratch_dir
 from tickettide.sources import files as fl
 from tickettide.sources import tables as tb
 
@@ -114,6 +114,31 @@ def persist_model(spark: SparkSession, data_dir: str, out: str | None = None,
                     .alias("same_as_saved")))
 
 
+def _write_evaluation(spark: SparkSession, scored: DataFrame, labels: DataFrame, out: str, split: str,
+                      sections: dict[str, DataFrame], scalars: dict[str, object] | None = None
+                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Save predictions and all that follows from them; returns (predictions, report, summary).
+
+    ``scored`` needs category, predicted_category and confidence.  The predictions are kept as
+    a table, from which errors, confusion matrix, metrics and CSV files are made.
+    """
+    correct = F.coalesce(F.col("predicted_category") == F.col("category"), F.lit(False))
+    scored.withColumn("is_correct", correct).write.mode("errorifexists").parquet(f"{out}/{split}_scored")
+    scored = spark.read.parquet(f"{out}/{split}_scored")
+    fl.write_csv(scored, f"{out}/{split}_predictions")
+    fl.write_csv(scored.where(~F.col("is_correct")), f"{out}/{split}_errors")
+    counts = mt.pair_counts(scored)
+    report, summary = mt.classification_report(counts, labels), mt.summary_metrics(counts, labels)
+    fl.write_csv(mt.confusion_matrix(counts, labels), f"{out}/{split}_confusion_matrix")
+    fl.write_report(spark, {**sections, "summary": summary, "report": report}, f"{out}/{split}_metrics",
+                    scalars=scalars)
+    return scored, report, summary
+
+
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
+
+
 def train_and_validate(spark: SparkSession, data_dir: str, out: str | None = None,
                        version: str = TRAINED_VERSION) -> DataFrame:
     """Fit on train, score validation, save model, parameters, metrics and predictions.
@@ -121,32 +146,19 @@ def train_and_validate(spark: SparkSession, data_dir: str, out: str | None = Non
     Returns the per-label validation report (label, precision, recall, f1, support).
     """
     labels_df = tb.load_label_set(spark, data_dir)
-    corpus = tb.load_corpus(spark, data_dir)
-    train = corpus.where(F.col("split") == "train")
-    valid = corpus.where(F.col("split") == "validation")
-    vocab = ft.fit_vocabulary(train, tx.compose())
-    model = md.fit_classifier(train, vocab)
+    train = _split(spark, data_dir, "train")
+    model = md.fit_classifier(train, ft.fit_vocabulary(train, tx.compose()))
     out = out or scratch_dir(spark, "train_and_validate")
     md.save_model(model, f"{out}/model", version)
-    scored = md.score_with_model(model, valid.withColumn("text", tx.compose())).withColumns({
-        "is_correct": F.coalesce(F.col("predicted_category") == F.col("category"), F.lit(False)),
-        "model_version": F.lit(version)})
-    written = f"{out}/validation_predictions"
-    fl.write_csv(scored, written, [*tb.CORPUS_COLUMNS, "text", "predicted_category", "confidence",
-                                   "is_correct", "model_version"])
-    scored = fl.read_csv(spark, written, schema=scored.schema)
-    fl.write_csv(scored.where(~F.col("is_correct")), f"{out}/validation_errors")
-    counts = mt.pair_counts(scored)
-    report = mt.classification_report(counts, labels_df)
-    matrix = mt.confusion_matrix(counts, labels_df)
-    fl.write_csv(matrix, f"{out}/confusion_matrix")
-    summary = mt.summary_metrics(counts, labels_df)
+    scored = md.score_with_model(model, _split(spark, data_dir, "validation").withColumn("text", tx.compose()))
+    fit = model.stages[-1].summary
     params = spark.createDataFrame(
-        [(version, 1, 2, 2, 5000, 1.0, 1000, "multinomial", "l2")],
+        [(version, 1, 2, ft.MIN_DF, ft.MAX_FEATURES, 1.0, md.MAX_ITER, "multinomial", "l2", fit.totalIterations,
+          fit.totalIterations < md.MAX_ITER)],
         "model_version string, ngram_min int, ngram_max int, min_df int, max_features int, "
-        "C double, max_iter int, family string, penalty string")
-    fl.write_report(spark, {"parameters": params, "summary": summary, "report": report},
-                    f"{out}/validation_metrics")
+        "C double, max_iter int, family string, penalty string, iterations int, converged boolean")
+    _, report, _ = _write_evaluation(spark, scored.withColumn("model_version", F.lit(version)), labels_df, out,
+                                     "validation", {"parameters": params})
     return (report.join(labels_df.select("label"), "label", "left_semi")
             .select("label", "precision", "recall", "f1", "support"))
 
@@ -159,32 +171,60 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out: str | None = None,
     the SHA-256 of every input file.  A missing version fails the job.
     """
     labels_df = tb.load_label_set(spark, data_dir)
-    labels = tb.label_list(labels_df)
-    weights = tb.load_table(spark, data_dir, "model_weights")
-    ft.check_version(weights, version)
-    test = (tb.load_corpus(spark, data_dir).where(F.col("split") == "test")
-            .withColumn("_row", F.monotonically_increasing_id()))
-    preds = md.predict_with_weights(test, "_row", weights, labels, version)
-    scored = (test.join(preds.select("_row", "predicted_category", "confidence"), "_row", "left")
-              .withColumns({"is_correct": F.coalesce(F.col("predicted_category") == F.col("category"), F.lit(False)),
-                            "model_version": F.lit(version)}))
-    out = out or scratch_dir(spark, "evaluate_holdout")
-    cols = [*tb.CORPUS_COLUMNS, "predicted_category", "confidence", "is_correct", "model_version"]
-    fl.write_csv(scored.select(cols), f"{out}/test_predictions")
-    fl.write_csv(scored.where(~F.col("is_correct")).select(cols), f"{out}/test_errors")
-    counts = mt.pair_counts(scored)
-    fl.write_csv(mt.confusion_matrix(counts, labels_df), f"{out}/test_confusion_matrix")
-    summary = mt.summary_metrics(counts, labels_df)
+    scored = md.score_texts(_split(spark, data_dir, "test"), "id", tb.load_table(spark, data_dir, "model_weights"),
+                            tb.label_list(labels_df), version, carry=tb.CORPUS_COLUMNS[1:])
     prints = fl.fingerprint_files(spark, [tb.table_path(data_dir, "ticket_corpus"),
                                           tb.table_path(data_dir, "model_weights")])
-    evaluated_at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
-    fl.write_report(spark, {"summary": summary, "report": mt.classification_report(counts, labels_df),
-                            "inputs": prints},
-                    f"{out}/test_metrics", scalars={"evaluated_at_utc": evaluated_at, "model_version": version})
+    _, _, summary = _write_evaluation(spark, scored, labels_df, out or scratch_dir(spark, "evaluate_holdout"),
+                                      "test", {"inputs": prints}, {"evaluated_at_utc": _now(), "model_version": version})
     return summary.select("rows", "errors", "accuracy", "macro_precision", "macro_recall", "macro_f1",
                           "weighted_f1")
 
 
+def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str, out: str) -> DataFrame:
+    """Score the test split with a saved model folder, never fitting; returns the predictions.
+
+    Writes what :func:`evaluate_holdout` writes, with the fingerprints of test data and model.
+    """
+    model, version = md.load_model(spark, model_path)
+    scored = md.score_with_model(model, _split(spark, data_dir, "test")).withColumn("model_version", F.lit(version))
+    prints = fl.fingerprint_files(spark, [tb.table_path(data_dir, "ticket_corpus"), model_path])
+    predictions, _, _ = _write_evaluation(spark, scored, tb.load_label_set(spark, data_dir), out, "test",
+                                          {"inputs": prints}, {"evaluated_at_utc": _now(), "model_version": version})
+    return predictions.select("id", "category", "predicted_category", "confidence", "is_correct", "model_version")
+
+
+def evaluate_trained_model(spark: SparkSession, data_dir: str, out: str | None = None,
+                           version: str = "tfidf_logreg_v0.1") -> DataFrame:
+    """Fit on train, save the model and measure the saved model once on the test split."""
+    train = _split(spark, data_dir, "train")
+    model = md.fit_classifier(train, ft.fit_vocabulary(train, tx.compose()))
+    out = out or scratch_dir(spark, "evaluate_trained_model")
+    md.save_model(model, f"{out}/model", version)
+    return evaluate_saved_model(spark, data_dir, f"{out}/model", out)
+
+
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which stored confidence on predictions are right often enough to skip review."""
+    return mt.confidence_calibration(_stored(spark, data_dir, None))
+
+
+def error_terms(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, k: int = 10) -> DataFrame:
+    """The terms behind a stored model's errors on the validation split, per pair of labels."""
+    weights = tb.load_table(spark, data_dir, "model_weights")
+    label_set = tb.load_label_set(spark, data_dir)
+    scored = md.predict_with_weights(_split(spark, data_dir, "validation"), "category", weights,
+                                     tb.label_list(label_set), version, carry=["title", "description"])
+    ensure_checkpoint_dir(spark)
+    errors = (scored.where(F.col("category") != F.col("predicted_category"))
+              .join(F.broadcast(label_set), F.col("category") == F.col("label"), "left_semi")
+              .select(F.col("category").alias("true_label"), F.col("predicted_category").alias("predicted_label"),
+                      "title", "description").checkpoint())
+    values = ft.tfidf_long(errors, "true_label", tx.compose(), ft.model_vocabulary(weights, version),
+                           carry=["predicted_label"])
+    return mt.error_terms(errors, values, ft.version_weights(weights, version), k)
+
+
 def fingerprint_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """SHA-256 of every file of the corpus and model tables an evaluation reads."""
     return fl.fingerprint_files(spark, [tb.absolute(tb.table_path(data_dir, "ticket_corpus")),

@@ -134,8 +134,14 @@ def load_corpus(spark: SparkSession, data_dir: str, out: str | None = None,
     missing = [c for c in required if c not in raw.columns]
     if missing:
         raise fl.MissingColumnsError(f"missing required columns: {', '.join(missing)}")
-    corpus = fl.corpus_columns_present(raw)
-    labels = tb.load_label_set(spark, data_dir).select(F.col("label").alias("_label"), F.lit(True).alias("_known"))
+    return _checked_corpus(spark, fl.corpus_columns_present(raw), tb.load_label_set(spark, data_dir), required,
+                           out or scratch_dir(spark, "load_corpus"))
+
+
+def _checked_corpus(spark: SparkSession, corpus: DataFrame, label_set: DataFrame, required: tuple[str, ...],
+                    out: str) -> DataFrame:
+    """Write the corpus with ``ok`` (required values present, label known) and its quarantine."""
+    labels = label_set.select(F.col("label").alias("_label"), F.lit(True).alias("_known"))
     ok = F.lit(True)
     for c in required:
         ok = ok & ~tx.is_blank(c)
@@ -143,13 +149,25 @@ def load_corpus(spark: SparkSession, data_dir: str, out: str | None = None,
                .join(F.broadcast(labels), "_label", "left")
                .withColumn("ok", ok & F.col("_known").isNotNull())
                .select(*tb.CORPUS_COLUMNS, "ok"))
-    out = out or scratch_dir(spark, "load_corpus")
     checked.write.mode("errorifexists").parquet(f"{out}/checked")
     result = spark.read.parquet(f"{out}/checked")
     result.where(~F.col("ok")).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return result
 
 
+def import_corpus_csv(spark: SparkSession, csv_dir: str, label_set: DataFrame, out: str | None = None,
+                      required: tuple[str, ...] = ("id", "title", "category")) -> DataFrame:
+    """Load a corpus delivered as headed CSV files: every value as written, empty fields null.
+
+    Returns the corpus columns plus ``ok``, written as a table; rows with ok false also go to a
+    quarantine.  A missing folder or a file without a required column fails the job.
+    """
+    rows = fl.read_csv(spark, csv_dir, required=required)
+    rows = rows.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
+    return _checked_corpus(spark, fl.corpus_columns_present(rows), label_set, required,
+                           out or scratch_dir(spark, "import_corpus_csv"))
+
+
 def export_corpus_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the corpus as headed CSV in stored column order and return it read back."""
     corpus = tb.load_corpus(spark, data_dir)
