@@ -21,7 +21,7 @@ from tickettide.functions import text as tx
 from tickettide.operators import features as ft
 
 FEATURE_TERMS = "_terms"
-MAX_ITER = 1000
+MAX_ITER = 5000
 
 
 # ------------------------------------------------------------------------------ scoring
@@ -64,13 +64,13 @@ def version_exists(weights: DataFrame, version: str) -> bool:
 
 def fit_classifier(train: DataFrame, vocabulary: DataFrame, label: str = "category",
                    text: Column | None = None, C: float = 1.0, max_iter: int = MAX_ITER,
-                   tol: float = 1e-8) -> PipelineModel:
+                   tol: float = 1e-7) -> PipelineModel:
     """Fit TF-IDF (fixed vocabulary) + L2 logistic regression on the training rows.
 
     Rows with a null label cannot be fitted and are skipped.  The vocabulary is at most a
     few thousand terms and is passed to the JVM stages as model parameters.  The default
-    tolerance stops L-BFGS where the gradient of sum(NLL) + 1/2 ||W||^2 is about ten times
-    below 1e-4 per document in every component; tighter settings only add iterations.
+    tolerance stops L-BFGS where the gradient of sum(NLL) + 1/2 ||W||^2 is below 1e-4
+    per document in every component; ten times looser is not enough on small tables.
     """
     text = text if text is not None else tx.compose()
     vocab = vocabulary.orderBy("index").select("term", "idf").collect()
