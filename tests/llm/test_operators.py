@@ -197,6 +197,17 @@ def test_classifiers_learn_from_document_labels(spark):
     assert all("grumpf" in sentence for sentence in found["offending"])
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    pick = random.Random(4)
+    rows = [(i, " ".join(pick.choice(WORDS) + "." * (k % 4 == 3) for k in range(40)) + " grumpf" * (i % 5 == 0)) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id bigint, toxic int")
+    weights = toxicity.train(spark.createDataFrame(rows, "doc_id bigint, text string"), labels)
+    clean = " ".join(pick.choice(WORDS) + "." for _ in range(20_000))
+    long = spark.createDataFrame([(1, clean), (2, clean + " grumpf")], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in toxicity.harmless(long, weights).collect()] == [1]
+    assert {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.score(long, weights).collect()} == {1: False, 2: True}
+
+
 def test_language_model_counts_and_prefers_known_text(spark, documents, texts, monkeypatch):
     import math
     from collections import Counter

@@ -2,7 +2,8 @@
 
 Only whole documents carry labels. Every sentence gets its own probability from the words in
 it, and a document is toxic if any sentence is: the sentence probabilities are combined by
-noisy-or. Training on document labels so finds out which sentences offend.
+noisy-or. Training on document labels so finds out which sentences offend. Sentences without
+evidence add nothing, so a text's length alone never makes it toxic.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tickettide.session import ship_package
 
 FEATURE_BITS = 18
 FEATURES_PER_WORD = 3
-#: Log-odds of a sentence without any evidence.
+#: Log-odds of a text without any evidence.
 BASE_LOG_ODDS = -9.0
 BATCH_DOCUMENTS = 32
 EPOCHS = 2
@@ -51,8 +52,13 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def any_of(log_odds: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """Noisy-or: the probability that at least one sentence of each row is toxic."""
-    return -np.expm1(np.bincount(row, -np.logaddexp(0, log_odds), minlength=rows))
+    """Noisy-or: the probability that at least one sentence of each row is toxic.
+
+    The base odds count once for each row with sentences; a sentence adds what its evidence puts on top.
+    """
+    base = np.logaddexp(0, BASE_LOG_ODDS)
+    evidence = np.bincount(row, np.logaddexp(0, log_odds) - base, minlength=rows)
+    return -np.expm1(-evidence - base * (np.bincount(row, minlength=rows) > 0))
 
 
 def learn(batches: list[pa.RecordBatch]) -> np.ndarray:
@@ -77,8 +83,10 @@ def _step(leader: Leader, used: np.ndarray, sentence: np.ndarray, first: np.ndar
     at, where = np.unique(used, return_inverse=True)
     where = where.reshape(used.shape)
     log_odds = BASE_LOG_ODDS + np.bincount(sentence, leader.weights(at)[where].sum(axis=1))
-    toxic = np.maximum(any_of(log_odds, row, len(label)), 1e-9)
-    blame = np.where(label == 1, (toxic - 1) / toxic, 1.0)[row] * sigmoid(log_odds)
+    toxic, likely = any_of(log_odds, row, len(label)), sigmoid(log_odds)
+    # What a toxic document still lacks is shared by its sentences, however many there are.
+    shares = np.maximum(np.bincount(row, likely, minlength=len(label)), 1e-9)
+    blame = np.where(label == 1, (toxic - 1) / shares, 1.0)[row] * likely
     leader.update(at, np.bincount(where.ravel(), np.repeat(blame[sentence], FEATURES_PER_WORD)))
 
 
