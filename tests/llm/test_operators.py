@@ -174,6 +174,21 @@ def test_main_text_keeps_only_the_article():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<", "short")] == ["", "", "", "<", "short"]
 
 
+def test_names_that_only_mention_a_part_keep_their_text():
+    body = "<p>" + "Long text. " * 20 + "</p>"
+    text = ("Long text. " * 20).strip()
+    comments = ('<div id="comments" class="comments-area"><p>I disagree</p>'
+                '<article class="comment-body"><p>So do I, and at length, as always in here.</p></article></div>')
+    for name in ("post comment-status-open", "header", "related"):
+        assert main_text.main_text(f'<article class="{name}">{body}</article>{comments}') == text
+    assert main_text.main_text(f'<main class="has-sidebar">{body}</main><div class="sidebar">Latest</div>') == text
+    for name in ("no-sidebar", "left-sidebar", "page search"):
+        assert main_text.main_text(f'<div class="{name}">{body}</div><div class="site-footer">Imprint</div>') == text
+    section = f'<article><h2 id="social">Social</h2><div id="social-impact">{body}</div><div class="share">Tell all</div></article>'
+    assert main_text.main_text(section) == f"Social\n\n{text}"
+    assert main_text.main_text(f'<article><div class="header"><h1>Title</h1></div>{body}</article>') == f"Title\n\n{text}"
+
+
 def test_classifiers_learn_from_document_labels(spark):
     pick = random.Random(8)
     rows, labels = [], []

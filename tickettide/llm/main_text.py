@@ -3,7 +3,9 @@
 Markup is stripped to one line per block element. The article is where sliding windows of lines
 hold much text: it begins where their sums surge and ends where they dive. Menus, forms, adverts,
 comments and the like, told by their elements or class names, never become lines. Link text has
-no weight, and lines that the page itself marks as article never count as a dive.
+no weight, and lines that the page itself marks as article never count as a dive. A class name
+only tells of a part if all of it does (``comments-area``, but not ``comment-status-open``), and
+never if most of the page's text is inside.
 """
 
 from __future__ import annotations
@@ -29,31 +31,68 @@ AROUND = "nav aside form footer menu dialog"
 BLOCKS = ("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
           "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot "
           "thead tr ul")
-#: Words in class, id or role names of parts that are not the article.
+#: Words in class, id or role names of parts that are not the article. A name may hold several.
 PARTS = ("ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments comentarios "
          "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
          "notice notices popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe "
          "toolbar widget")
-
-hidden, around, blocks, parts = (frozenset(x.split()) for x in (HIDDEN, AROUND, BLOCKS, PARTS))
+#: Words that say no more than where or how such a part stands on the page.
+PLACES = ("area bar block body bottom box buttons col column container content div element form global group icons inner "
+          "item items left links list main media outer page panel posts primary right row secondary section site slot "
+          "thread top unit wrap wrapper")
+COMMENTS = "comment comments comentarios"
+#: Elements that are the article or title its parts, whatever their names.
+OWN = "article main h1 h2 h3 h4 h5 h6"
+
+hidden, around, blocks, parts, places, remarks, own = (
+    frozenset(x.split()) for x in (HIDDEN, AROUND, BLOCKS, PARTS, PLACES, COMMENTS, OWN))
+#: Inside an article, a header holds its title.
+inside = parts - {"header"}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|iframe|svg|math|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
 
+def is_part(attributes: str, kinds: frozenset[str] = parts) -> bool:
+    """Whether a whole class, id or role name tells of a menu, advert, comment section or the like."""
+    for found in NAMED.findall(attributes):
+        for name in "".join(found).split():
+            told = set(re.findall(r"[^\W\d_]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+            if told & kinds and told <= kinds | places:
+                return True
+    return False
 
-def is_part(attributes: str) -> bool:
-    """Whether class, id or role names tell of a menu, advert, comment section or the like."""
-    return any(word in parts for found in NAMED.findall(attributes)
-               for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower()))
+
+def wrappers(html: str) -> set[int]:
+    """Where elements begin that hold most of the page's text, or of its articles' text if it has any."""
+    opened: dict[str, list[tuple[int, int, int]]] = {}
+    closed: list[tuple[int, int, int]] = []
+    at = total = marked = article = 0
+    for tag in MARKUP.finditer(html):
+        size = len(html[at:tag.start()].strip())
+        total, marked, at = total + size, marked + size * (article > 0), tag.end()
+        name = (tag[3] or "").lower()
+        if name in ("article", "main"):
+            article = max(0, article - 1) if tag[2] else article + 1
+        if tag[2] and opened.get(name):
+            start, *before = opened[name].pop()
+            closed.append((start, total - before[0], marked - before[1]))
+        elif name and not tag[2] and name not in VOID:
+            opened.setdefault(name, []).append((tag.start(), total, marked))
+    size = len(html[at:].strip())
+    total, marked = total + size, marked + size * (article > 0)
+    closed += [(start, total - a, marked - b) for some in opened.values() for start, a, b in some]
+    return {start for start, a, b in closed if (2 * b > marked if marked else 2 * a > total)}
 
 
 def lines_of(html: str) -> Iterator[tuple[str, int]]:
     """Text and weight of each block element outside menus, forms and other such parts."""
     text: list[str] = []
     linked = depth = article = 0
-    in_link, skipped = False, ""
+    in_link, skipped, begun = False, "", False
+    large: set[int] | None = None
 
     def line() -> tuple[str, int]:
         found = " ".join(unescape("".join(text)).split())
@@ -69,7 +108,8 @@ def lines_of(html: str) -> Iterator[tuple[str, int]]:
         if not name:
             continue
         if skipped:
-            if name in ("article", "main") and not closing and skipped not in ("article", "main"):
+            if name in ("article", "main") and not closing and skipped not in ("article", "main") and not (
+                    begun and is_part(attributes, remarks)):
                 skipped = ""  # the part before the article was never closed
             elif name == skipped:
                 depth += -1 if closing else 1
@@ -86,11 +126,20 @@ def lines_of(html: str) -> Iterator[tuple[str, int]]:
         if name in blocks:
             yield line()
             text, linked = [], 0
-        if name in ("article", "main"):
-            article = max(0, article - 1) if closing else article + 1
-        if not closing and name not in VOID and not attributes.endswith("/") and name not in ("html", "body") and (
-                name in hidden or name in around or name == "header" and not article or is_part(attributes)):
+        if closing or name in VOID or attributes.endswith("/") or name in ("html", "body"):
+            skip = False
+        elif name in own:  # each comment may be an article, too, but never the first
+            skip = name == "article" and begun and is_part(attributes, remarks)
+        else:
+            skip = name in hidden or name in around or name == "header" and not article
+            if not skip and is_part(attributes, inside if article else parts):
+                large = wrappers(html) if large is None else large
+                skip = tag.start() not in large
+        if skip:
             skipped, depth = name, 1
+        elif name in ("article", "main"):
+            article = max(0, article - 1) if closing else article + 1
+            begun = begun or name == "article"
     if not skipped:
         text.append(html[at:])
         yield line()
