@@ -238,3 +238,24 @@ def test_language_model_counts_and_prefers_known_text(spark, documents, texts, m
         assert row[:4] == (i, len(found), sum(counts[t] > 0 for t in found), total)
         assert row[4] == pytest.approx(base) and row[5] <= 0
     assert language_model.score(documents, training.limit(0)).where("n_known > 0").count() == 0
+
+
+def test_language_model_keeps_every_ngram(spark, documents, texts, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 1 << 16)
+    model = language_model.count_ngrams(documents, 8).collect()
+    _, *found = language_model.sequences(pa.array([text for _, text in texts]))
+    for size, keys in enumerate(found, 1):
+        keys, counts = np.unique(keys, return_counts=True)
+        part = keys >> np.uint64(56)
+        for row in (r for r in model if r["size"] == size):
+            bits, own = np.frombuffer(row["filter"], np.uint8), part == row["part"]
+            assert (language_model.level_of(bits, keys[own]) >= language_model.levels(counts[own])).all()
+            assert np.unpackbits(bits).mean() < 0.5
+    # A bigram seen once makes its text likelier than the same words in another order.
+    learned = spark.createDataFrame([(1, " ".join(WORDS))], "doc_id bigint, text string")
+    both = spark.createDataFrame([(1, " ".join(WORDS)), (2, " ".join(WORDS[::-1]))], "doc_id bigint, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score(both, learned).collect()}
+    assert scores[1] > scores[2] + 10

@@ -11,12 +11,22 @@ from pyspark.sql import DataFrame
 from tickettide.llm.words import pieces
 from tickettide.session import scratch_dir, ship_package
 
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below ``spark.checkpoint.dir`` and read it back, so that lost executors never cause it to be redone."""
+
+def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
+    """Write ``df`` once below ``spark.checkpoint.dir`` and read it back, so that lost executors never cause it to be redone.
+
+    With ``release``, Spark drops the shuffle files of ``df`` once it is written.
+    """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(RELEASE, "false")
+    spark.conf.set(RELEASE, str(release or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
