@@ -28,11 +28,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """One document of each group of near copies stays: that with the smallest id.
 
     Of repeated rows one stays. Documents without id or words belong to no group and all stay.
+    Different texts under one id are documents of their own.
     """
-    found = jaccard.near_duplicates(docs, n=5, percent=80)
-    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    known = docs.where("doc_id is not null").join(others, F.col("doc_id") == F.col("copy_id"), "left_anti")
-    return known.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
+    key, known = F.xxhash64("doc_id", "text"), docs.where("doc_id is not null")
+    copies = (jaccard.near_duplicates(known.select(key.alias("doc_id"), "text"), n=5, percent=80)
+              .where("doc_id <> component_id").select(F.col("doc_id").alias("key"), "component_id"))
+    groups = copies.union(copies.select("component_id", "component_id")).distinct()
+    members = stored(groups.join(known.select(key.alias("key"), "doc_id").distinct(), "key"), "near-copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    others = members.select("key").join(first, "key", "left_anti")
+    kept = known.join(others, key == others["key"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

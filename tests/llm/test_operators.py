@@ -259,3 +259,13 @@ def test_language_model_keeps_every_ngram(spark, documents, texts, monkeypatch):
     both = spark.createDataFrame([(1, " ".join(WORDS)), (2, " ".join(WORDS[::-1]))], "doc_id bigint, text string")
     scores = {r["doc_id"]: r["score"] for r in language_model.score(both, learned).collect()}
     assert scores[1] > scores[2] + 10
+
+
+def test_a_shared_id_costs_no_unique_text(spark):
+    import corpus_pipeline
+
+    copied, own = " ".join(WORDS), " ".join(WORDS[::-1])
+    rows = [(1, copied), (2, copied + " more"), (2, own), (3, copied), (3, copied), (4, "alone"), (4, "alone"), (5, ""), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, copied), (2, own), (4, "alone"), (5, ""), (None, copied)], key=str)
