@@ -96,6 +96,21 @@ def test_contamination_equals_a_plain_search(spark, documents, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(x[0] for x in expected if not x[-1])
 
 
+def test_large_benchmarks_are_looked_up_in_parts(spark, documents, texts, monkeypatch):
+    items = [(str(k), " ".join(texts[k][1].split()[:40])) for k in range(0, 60, 3)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+
+    def found():
+        rows = contamination.contamination(documents, benchmark, without_spans=True).collect()
+        return sorted(map(str, rows)), sorted(map(str, contamination.uncontaminated(documents, benchmark).collect()))
+
+    whole = found()
+    monkeypatch.setattr(contamination, "MAX_BENCHMARK_WORDS", 200)
+    monkeypatch.setattr(contamination, "HELD_PIECES", 2)
+    assert len(contamination.read_benchmark(benchmark, 13)) > 2
+    assert found() == whole
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "made-up text " * 100
     rows = [(1, "http://a.example/ b\r\nX: y", page), (2, None, page), (3, "http://c.example/é", page), (4, "u", "short"),

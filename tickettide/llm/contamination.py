@@ -2,27 +2,31 @@
 
 A window is ``n`` consecutive words of an item; a shorter item is one window. The windows'
 hashes go to every task as one sorted array. Each document's own windows are looked up in it,
-and every match is confirmed word by word before it counts.
+and every match is confirmed word by word before it counts. A large benchmark is split by items:
+tasks look their texts up in one part after another and merge what they find.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickettide.llm.tables import keep_texts
 from tickettide.llm.words import ALPHANUMERIC, Runs, Words, pieces, words_of
 from tickettide.session import ship_package
 
 WINDOW_WORDS = 13
-#: Words of all test items together: under 1 GB in each Python worker even if no two repeat.
+#: Words of the test items in one part: under 1 GB in each Python worker even if no two repeat.
 MAX_BENCHMARK_WORDS = 5_000_000
+#: Pieces of text that a task holds while it goes through several parts.
+HELD_PIECES = 128
 
 
 class Windows(NamedTuple):
@@ -35,15 +39,23 @@ class Windows(NamedTuple):
     items: np.ndarray
 
 
-def read_benchmark(benchmark: DataFrame, n: int) -> tuple[list[Windows], list[str]]:
-    """All windows and the item ids they refer to. Items without words or id have none."""
+def read_benchmark(benchmark: DataFrame, n: int) -> list[Broadcast]:
+    """All windows and the item ids they refer to, in parts. Items without words or id have none."""
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("item_id").cast("string").alias("item_id"), "text").distinct()
+    context, parts = benchmark.sparkSession.sparkContext, 1
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > 2 * MAX_BENCHMARK_WORDS:
         words = items.agg(F.sum(F.size(F.split("text", "[^0-9A-Za-z\\x80-\\x{10FFFF}]+")))).first()[0]
         if words > MAX_BENCHMARK_WORDS:
-            raise ValueError(f"the benchmark has {words} words; check it in parts of {MAX_BENCHMARK_WORDS} at most")
+            parts = -(-2 * words // MAX_BENCHMARK_WORDS)  # half full on average, as items differ in length
+    if parts == 1:
+        return [context.broadcast(read_windows(items, n))]
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [context.broadcast(read_windows(items.where(part == k), n)) for k in range(parts)]
+
+
+def read_windows(items: DataFrame, n: int) -> tuple[list[Windows], list[str]]:
     rows = sorted(items.collect())
     ids = sorted({r["item_id"] for r in rows})
     number = {x: i for i, x in enumerate(ids)}
@@ -81,19 +93,44 @@ def inspect(texts: pa.Array, windows: list[Windows], ids: list[str]) -> tuple[Wo
     return words, np.cumsum(change[:-1]) > 0, items
 
 
+def inspect_all(batches: Iterable[pa.RecordBatch], parts: list[Broadcast]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, list[list[str]]]]:
+    """Each piece of the rows with what ``inspect`` finds in all parts together."""
+    if len(parts) == 1:
+        for piece in pieces(batches, "text"):
+            yield piece, *inspect(piece.column("text"), *parts[0].value)
+        return
+    left = pieces(batches, "text")
+    while held := list(islice(left, HELD_PIECES)):
+        hits: list[np.ndarray | bool] = [False] * len(held)
+        items: list[list[set[str]]] = [[set() for _ in range(piece.num_rows)] for piece in held]
+        for part in parts:
+            known = part.value
+            for i, piece in enumerate(held):
+                _, hit, found = inspect(piece.column("text"), *known)
+                hits[i] = hits[i] | hit
+                for own, more in zip(items[i], found, strict=True):
+                    own.update(more)
+            del known
+            vars(part).pop("_value", None)  # a worker would keep every part it has read
+        for piece, hit, found in zip(held, hits, items, strict=True):
+            yield piece, words_of(piece.column("text"), ALPHANUMERIC), hit, [sorted(x) for x in found]
+
+
 def is_contaminated(n_words: np.ndarray, n_hit: np.ndarray, percent: int) -> np.ndarray:
     return (n_hit > 0) & (100 * n_hit >= percent * n_words)
 
 
 def uncontaminated(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS, percent: int = 5) -> DataFrame:
     """The rows of which less than ``percent`` percent of the words are in benchmark items, unchanged."""
-    known = documents.sparkSession.sparkContext.broadcast(read_benchmark(benchmark, n))
+    ship_package(documents.sparkSession)
+    parts = read_benchmark(benchmark, n)
 
-    def wanted(texts: pa.Array) -> np.ndarray:
-        words, hit, _ = inspect(texts, *known.value)
-        return ~is_contaminated(np.diff(words.first), np.bincount(words.rows()[hit], minlength=len(texts)), percent)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, words, hit, _ in inspect_all(batches, parts):
+            n_hit = np.bincount(words.rows()[hit], minlength=piece.num_rows)
+            yield piece.filter(pa.array(~is_contaminated(np.diff(words.first), n_hit, percent)))
 
-    return keep_texts(documents, wanted)
+    return documents.mapInArrow(task, documents.schema)
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS,
@@ -106,13 +143,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW_WO
     ``without_spans``, ``text`` follows: the document less its hit words. A null or empty text
     has no words and is clean. An empty benchmark leaves every document clean.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
-    known = spark.sparkContext.broadcast(read_benchmark(benchmark, n))
+    ship_package(documents.sparkSession)
+    parts = read_benchmark(benchmark, n)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            words, hit, items = inspect(piece.column("text"), *known.value)
+        for piece, words, hit, items in inspect_all(batches, parts):
             n_words, n_hit = np.diff(words.first), np.bincount(words.rows()[hit], minlength=piece.num_rows)
             out = {
                 "doc_id": piece.column("doc_id"), "n_words": n_words, "n_hit": n_hit,
