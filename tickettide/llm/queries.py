@@ -7,11 +7,13 @@ that the others show how well they do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickettide.llm import (archive, contamination, jaccard, language_model, main_text, packing, quality, toxicity,
-                            url_filter, vector_search)
+from tickettide.llm import (alignment, archive, contamination, divergence, jaccard, language_model, licenses, main_text,
+                            packing, quality, toxicity, url_filter, vector_search)
 from tickettide.llm.training import fold
 from tickettide.llm.url_examples import LABELLED
 from tickettide.session import scratch_dir
@@ -87,6 +89,39 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _held_out(5, 1), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document states: by fixed phrases, and by all known notices."""
+    found = licenses.find_notices(load_table(spark, data_dir, "documents"))
+    first, stated = F.col("phrases.first"), F.col("phrases.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"), _names(stated).alias("base_labels"),
+        _names(F.concat(stated, "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source differs from the others of its language, and by which words from the whole."""
+    return divergence.divergence(load_table(spark, data_dir, "documents"), least_documents=30, k=50)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentence-piece model align in every document.
+
+    ``tokenizers`` is the folder of their files, by default that named by ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(folder, name), "rb") as file:
+            files.append(file.read())
+    return alignment.align(load_table(spark, data_dir, "documents"), *files)
+
+
 def _held_out(folds: int, kept: int):
     """Whether no model learned from the document; one without id never takes part in learning."""
     return F.coalesce(fold("doc_id", folds) == kept, F.lit(True)).alias("held_out")
+
+
+def _names(labels: Column) -> Column:
+    return F.concat_ws(",", F.sort_array(F.array_distinct(labels)))
