@@ -16,6 +16,8 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,8 @@ from tickettide.session import ship_package
 FREQUENT_PAIRS = 1 << 20
 #: Token pairs worked out at a time, so that a long group takes no more memory than a short one.
 PAIRS_AT_ONCE = 1 << 21
+#: Words that are encoded as one text, to save calls.
+WORDS_TOGETHER = 512
 SPACE = ord(" ")
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -50,9 +54,10 @@ class ByteTokens:
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
         entries = {at: entry for entry, at in json.loads(text)["model"]["vocab"].items()}
         self.tokens = [bytes(map(byte_of.get, entries.get(at, ""))) for at in range(max(entries) + 1)]
+        self.lengths = np.array([len(token) for token in self.tokens])
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.encoder.encode_batch(words, add_special_tokens=False)]
+        return [found.ids for found in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
 
 
 class PieceTokens:
@@ -65,6 +70,7 @@ class PieceTokens:
         ids = range(len(self.encoder))
         self.tokens = [bytes([int(piece[1:-1], 16)]) if self.encoder.is_byte(at) else piece.replace("▁", " ").encode()
                        for at, piece in zip(ids, map(self.encoder.id_to_piece, ids), strict=True)]
+        self.lengths = np.array([len(token) for token in self.tokens])
 
     def encode(self, words: list[str]) -> list[list[int]]:
         return self.encoder.encode([word[1:] for word in words], num_threads=1)
@@ -107,18 +113,37 @@ class Aligned(NamedTuple):
     times: np.ndarray
 
 
-def align_words(a: ByteTokens, b: PieceTokens, words: list[bytes]) -> Aligned:
+@lru_cache(maxsize=1)
+def decimals(size: int) -> np.ndarray:
+    """The digits of each number below ``size``, filled up with zero bytes."""
+    width = len(str(size))
+    return np.arange(size).astype(f"S{width}").view(np.uint8).reshape(size, width)
+
+
+def encode_words(side: ByteTokens | PieceTokens, words: list[bytes], together: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all words in order, the word of each, and which words their ids give back.
+
+    The first ``together`` words may be joined without a change of their tokens.
+    """
+    starts = [*range(0, together, WORDS_TOGETHER), *range(together, len(words))]
+    texts = [b"".join(words[i:j]) for i, j in zip(starts, [*starts[1:], len(words)], strict=True)]
+    lists = side.encode([text.decode("utf-8", "replace") for text in texts])
+    right = [b"".join(map(side.tokens.__getitem__, ids)) == text for ids, text in zip(lists, texts, strict=True)]
+    if together and not all(right[:-(-together // WORDS_TOGETHER)]):
+        return encode_words(side, words, 0)
+    lists = [ids if kept else [] for ids, kept in zip(lists, right, strict=True)]
+    ids = np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
+    exact = np.repeat(np.array(right, bool), np.diff([*starts, len(words)]))
+    of, ends = np.flatnonzero(exact), np.cumsum(np.fromiter(map(len, words), np.int64, len(words))[exact])
+    return ids, of[np.searchsorted(ends, np.cumsum(side.lengths[ids]))], exact
+
+
+def align_words(a: ByteTokens, b: PieceTokens, words: list[bytes], together: int = 0) -> Aligned:
     """Encode and align words that each start with a space."""
-    texts = [word.decode("utf-8", "replace") for word in words]
-    found = list(zip(a.encode(texts), b.encode(texts), words, strict=True))
-    exact = np.array([b"".join([a.tokens[i] for i in x]) == word == b"".join([b.tokens[i] for i in y])
-                      for x, y, word in found], bool)
-    sides = []
-    for side, tokens in enumerate((a.tokens, b.tokens)):
-        lists = [ids[side] if kept else [] for ids, kept in zip(found, exact, strict=True)]
-        ids = np.array([i for x in lists for i in x], np.int64)
-        lengths = np.array([len(x) for x in tokens])
-        sides.append((ids, np.repeat(np.arange(len(words)), [len(x) for x in lists]), np.cumsum(lengths[ids])))
+    sides = [encode_words(side, words, together) for side in (a, b)]
+    exact = sides[0][2] & sides[1][2]
+    sides = [(ids[exact[word]], word[exact[word]]) for ids, word, _ in sides]
+    sides = [(ids, word, np.cumsum(side.lengths[ids])) for (ids, word), side in zip(sides, (a, b), strict=True)]
     (ids_a, word_a, ends_a), (ids_b, word_b, ends_b) = sides
     last = last_overlaps(ends_a, ends_b)
     terminal, group = np.unique(last, return_inverse=True)
@@ -133,7 +158,7 @@ def align_words(a: ByteTokens, b: PieceTokens, words: list[bytes]) -> Aligned:
     side = order >= len(ids_a)
     follows = np.append(group[order][1:] == group[order][:-1], False)[:len(order)]
     marks = np.where(~follows, ord(";"), np.where(np.append(side[1:], False)[:len(order)] == side, ord(","), ord("|")))
-    digits = np.concatenate([ids_a, ids_b])[order].astype("S19").view(np.uint8).reshape(len(order), 19)
+    digits = decimals(max(len(a.tokens), len(b.tokens)))[np.concatenate([ids_a, ids_b])[order]]
     digits = np.column_stack([digits, marks.astype(np.uint8)])
     written = digits[digits != 0].tobytes()
     lengths = np.bincount(np.concatenate([word_a, word_b])[order], (digits != 0).sum(1), minlength=size).astype(np.int64)
@@ -149,9 +174,12 @@ def align_words(a: ByteTokens, b: PieceTokens, words: list[bytes]) -> Aligned:
     return Aligned(exact, counts, [written[i:j] for i, j in zip(at[:-1], at[1:], strict=True)], links, times)
 
 
-def distinct_words(column: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def distinct_words(column: pa.Array) -> tuple[list[bytes], int, np.ndarray, np.ndarray]:
     """Each distinct word with the space before it, and the row and word of every occurrence.
 
+    The second result says how many of the words, from the first on, may stand in any order
+    without a change of their tokens.
+
     A text is read with a space in front. It is cut before a space that ends one word and begins
     the next; wherever that is unsure, as between other white space, the parts stay one word.
     """
@@ -170,16 +198,19 @@ def distinct_words(column: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarra
     np.cumsum(data.astype(np.uint64) * powers(BASE, bits)[:len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * powers(BASE_INVERSE, bits)[start] + (end - start).astype(np.uint64))
     _, chosen, where = np.unique(hashes, return_index=True, return_inverse=True)
+    alone = ~plain_after[start[chosen]] | (data[end[chosen] - 1] == SPACE)
+    order = np.argsort(alone, kind="stable")
+    chosen, where = chosen[order], np.argsort(order)[where]
     whole = data.tobytes()
     words = [whole[i:j] for i, j in zip(start[chosen].tolist(), end[chosen].tolist(), strict=True)]
-    return words, np.searchsorted(first, start, side="right") - 1, where
+    return words, int(np.sum(~alone)), np.searchsorted(first, start, side="right") - 1, where
 
 
 def align_texts(a: ByteTokens, b: PieceTokens, column: pa.Array, with_groups: bool = False) -> dict:
     """The result columns of each text, with its distinct token pairs and how often each is linked."""
     size, width = len(column), len(a.tokens) * len(b.tokens)
-    words, rows, where = distinct_words(column)
-    found = align_words(a, b, words)
+    words, together, rows, where = distinct_words(column)
+    found = align_words(a, b, words, together)
     empty = np.diff(text_bytes(column)[1]) == 0
     kept = ~empty
     kept[rows[~found.exact[where]]] = False
