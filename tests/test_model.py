@@ -13,6 +13,8 @@ from tickettide.functions import text as tx
 from tickettide.operators import features as ft
 from tickettide.operators import metrics as mt
 from tickettide.operators import model as md
+from tickettide.operators import newton
+from tickettide.plans import evaluation
 from tickettide.sources import tables as tb
 
 
@@ -117,3 +119,35 @@ def test_absent_labels_and_unknown_predictions_count(spark):
     assert math.isclose(report["macro avg"]["f1"], 0.5 / 3)
     row = mt.summary_metrics(mt.pair_counts(scored), label_set).first()
     assert row["errors"] == 3 and row["accuracy"] == 0.25
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_newton_reaches_the_minimum_on_any_number_of_blocks(spark, classes, monkeypatch):
+    rng = np.random.default_rng(classes)
+    x = rng.random((300, 8)) * (rng.random((300, 8)) < 0.4)
+    y = rng.integers(0, classes, 300)
+    rows = [(int(label), np.flatnonzero(row).tolist(), row[row != 0].tolist()) for label, row in zip(y, x)]
+    rows = spark.createDataFrame(rows, "label int, at array<int>, value array<double>").repartition(5)
+    monkeypatch.setattr(newton, "DIRECT_SUMS", 1)
+    fit = newton.fit_softmax(rows, classes, 8, C=2.0, gradient=1e-8)
+    z = np.column_stack([x, np.ones(300)]) @ fit.weights.T
+    p = 1 / (1 + np.exp(-z)) if classes == 2 else np.exp(z) / np.exp(z).sum(1, keepdims=True)
+    own = y[:, None] == ([1] if classes == 2 else range(classes))
+    slope = (p - own).T @ np.column_stack([x, np.ones(300)]) + fit.weights * np.array([0.5] * 8 + [0.0])
+    assert np.abs(slope).max() <= 1.001e-8 * 300
+
+
+def test_reports_follow_from_the_saved_predictions(spark, small_dir, tmp_path):
+    out = str(tmp_path / "trained")
+    report = {r["label"]: r for r in evaluation.train_and_validate(spark, small_dir, out).collect()}
+    rows = spark.read.parquet(f"{out}/validation_scored").collect()
+    assert rows
+    for label, row in report.items():
+        right = sum(r["category"] == label == r["predicted_category"] for r in rows)
+        support, named = (sum(r[c] == label for r in rows) for c in ("category", "predicted_category"))
+        assert row["support"] == support
+        assert math.isclose(row["precision"], right / named if named else 0.0, abs_tol=1e-6)
+        assert math.isclose(row["recall"], right / support if support else 0.0, abs_tol=1e-6)
+    tested = evaluation.evaluate_saved_model(spark, small_dir, f"{out}/model", str(tmp_path / "tested")).collect()
+    assert len(tested) == tb.load_corpus(spark, small_dir).where("split = 'test'").count()
+    assert all(r["is_correct"] == (r["category"] is not None and r["category"] == r["predicted_category"]) for r in tested)

@@ -100,6 +100,23 @@ def tfidf_long(docs: DataFrame, key: str, text: Column, vocabulary: DataFrame,
     return termed.mapInPandas(weights, schema)
 
 
+def sparse_rows(docs: DataFrame, terms: list[str], idf: list[float], names: list[str]) -> DataFrame:
+    """Training rows of ``docs`` (``_terms``, ``label_text``): ``label`` (its place in ``names``), and
+    the places (``at``) and L2-normalized TF-IDF weights (``value``) of the known terms."""
+    model = docs.sparkSession.sparkContext.broadcast((pd.Index(terms, dtype=object), np.array(idf)))
+    weigh = _term_weigher()
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary, weights = model.value
+        for batch in batches:
+            doc, code, value = weigh(batch["_terms"], vocabulary, weights)
+            cuts = np.searchsorted(doc, np.arange(1, len(batch)))
+            yield pd.DataFrame({"label": pd.Index(names).get_indexer(batch["label_text"]),
+                                "at": np.split(code.astype(np.int32), cuts), "value": np.split(value, cuts)})
+
+    return docs.select("label_text", "_terms").mapInPandas(rows, "label int, at array<int>, value array<double>")
+
+
 # ------------------------------------------------------------------ linear model weights
 
 def version_weights(weights: DataFrame, version: str) -> DataFrame:

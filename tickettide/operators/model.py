@@ -2,8 +2,7 @@
 
 A model is a version string plus, per label, one weight per term and an intercept, with
 each term's idf.  Training fits a multinomial L2 logistic regression on the TF-IDF rows:
-minimize sum(NLL) + 1/2 ||W||^2 (C = 1, intercepts unpenalized, no class weights), which is
-Spark's objective with regParam = 1 / (C * n) and no standardization.
+minimize sum(NLL) + 1/2 ||W||^2 (C = 1, intercepts unpenalized, no class weights).
 """
 
 from __future__ import annotations
@@ -13,15 +12,15 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StringIndexer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickettide.functions import text as tx
 from tickettide.operators import features as ft
+from tickettide.operators import newton
 
 FEATURE_TERMS = "_terms"
-MAX_ITER = 5000
 
 
 # ------------------------------------------------------------------------------ scoring
@@ -63,31 +62,37 @@ def version_exists(weights: DataFrame, version: str) -> bool:
 # ----------------------------------------------------------------------------- training
 
 def fit_classifier(train: DataFrame, vocabulary: DataFrame, label: str = "category",
-                   text: Column | None = None, C: float = 1.0, max_iter: int = MAX_ITER,
-                   tol: float = 1e-7) -> PipelineModel:
+                   text: Column | None = None, C: float = 1.0, report: dict | None = None) -> PipelineModel:
     """Fit TF-IDF (fixed vocabulary) + L2 logistic regression on the training rows.
 
     Rows with a null label cannot be fitted and are skipped.  The vocabulary is at most a
-    few thousand terms and is passed to the JVM stages as model parameters.  The default
-    tolerance stops L-BFGS where the gradient of sum(NLL) + 1/2 ||W||^2 is below 1e-4
-    per document in every component; ten times looser is not enough on small tables.
+    few thousand terms and is passed to the JVM stages as model parameters.  At the solution the
+    gradient of sum(NLL) + 1/2 ||W||^2 / C is below ``newton.GRADIENT`` per document in every
+    component; a fit that doesn't get there raises an error.  ``report``, if given, receives the
+    numbers of Newton steps and of passes over the data, and the largest gradient component.
     """
     text = text if text is not None else tx.compose()
     vocab = vocabulary.orderBy("index").select("term", "idf").collect()
-    terms = [r["term"] for r in vocab]
-    idf = Vectors.dense([r["idf"] for r in vocab])
+    terms, idf = [r["term"] for r in vocab], [r["idf"] for r in vocab]
     docs = tx.with_terms(tx.spread(train.where(F.col(label).isNotNull())
                                    .select(F.col(label).alias("label_text"), text.alias("_text"))),
                          F.col("_text"), FEATURE_TERMS).drop("_text")
-    n = docs.count()
-    n_classes = docs.select("label_text").distinct().count()
+    names = sorted(r["label_text"] for r in docs.select("label_text").distinct().collect())
+    fit = newton.fit_softmax(ft.sparse_rows(docs, terms, idf, names), len(names), len(terms), C)
+    if report is not None:
+        report.update(steps=fit.steps, passes=fit.passes, gradient=fit.gradient)
+
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol=FEATURE_TERMS, outputCol="_tf")
-    scale = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_tfidf")
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol="features")
     index = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, tol=tol,
-                            regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, family="binomial" if n_classes == 2 else "multinomial")
+    # Bounds that leave no room make the fitted weights a Spark ML model in one pass.
+    weights = Matrices.dense(len(fit.weights), len(terms), fit.weights[:, :-1].ravel(order="F").tolist())
+    intercepts = Vectors.dense(fit.weights[:, -1])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1, standardization=False,
+                            family="binomial" if len(names) == 2 else "multinomial",
+                            lowerBoundsOnCoefficients=weights, upperBoundsOnCoefficients=weights,
+                            lowerBoundsOnIntercepts=intercepts, upperBoundsOnIntercepts=intercepts)
     return Pipeline(stages=[counts, scale, norm, index, lr]).fit(docs)
 
 

@@ -147,16 +147,15 @@ def train_and_validate(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     labels_df = tb.load_label_set(spark, data_dir)
     train = _split(spark, data_dir, "train")
-    model = md.fit_classifier(train, ft.fit_vocabulary(train, tx.compose()))
+    fit: dict = {}
+    model = md.fit_classifier(train, ft.fit_vocabulary(train, tx.compose()), report=fit)
     out = out or scratch_dir(spark, "train_and_validate")
     md.save_model(model, f"{out}/model", version)
     scored = md.score_with_model(model, _split(spark, data_dir, "validation").withColumn("text", tx.compose()))
-    fit = model.stages[-1].summary
     params = spark.createDataFrame(
-        [(version, 1, 2, ft.MIN_DF, ft.MAX_FEATURES, 1.0, md.MAX_ITER, "multinomial", "l2", fit.totalIterations,
-          fit.totalIterations < md.MAX_ITER)],
+        [(version, 1, 2, ft.MIN_DF, ft.MAX_FEATURES, 1.0, "multinomial", "l2", fit["steps"], fit["passes"], fit["gradient"])],
         "model_version string, ngram_min int, ngram_max int, min_df int, max_features int, "
-        "C double, max_iter int, family string, penalty string, iterations int, converged boolean")
+        "C double, family string, penalty string, steps int, passes int, largest_gradient double")
     _, report, _ = _write_evaluation(spark, scored.withColumn("model_version", F.lit(version)), labels_df, out,
                                      "validation", {"parameters": params})
     return (report.join(labels_df.select("label"), "label", "left_semi")
