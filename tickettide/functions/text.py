@@ -7,6 +7,7 @@ word counts); they follow different rules and must not be merged.
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -101,50 +102,70 @@ def content_tokens(text: Column) -> Column:
     return F.filter(runs, lambda t: (F.length(t) >= CONTENT_MIN_LEN) & ~F.array_contains(stop, t))
 
 
+# Hangul syllables decompose by arithmetic: a leading consonant, a vowel and perhaps a tail.
+HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
+HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+HANGUL_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+HANGUL_TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
+
+def fold_text(s: str) -> str:
+    """:func:`fold` for a plain string, such as a search term."""
+    return "".join(ch for ch in unicodedata.normalize("NFKD", s.lower()) if not unicodedata.combining(ch))
+
+
 @functools.lru_cache(maxsize=1)
 def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Accent-folding tables derived from unicodedata: NFKD, then drop combining marks.
+    """Accent folding of single characters, from unicodedata: NFKD, then drop combining marks.
 
     Returns the ``translate`` source and target strings for one-to-one (or deleting)
-    mappings and a list of one-to-many replacements.  Code points that NFKD leaves alone
-    map to themselves and are omitted.  One-to-many replacements are limited to the
-    Latin, Greek, Cyrillic, punctuation, letter-like and presentation-form blocks; other
-    scripts with multi-character decompositions (Hangul syllables, CJK compatibility) are
-    left unchanged.
+    mappings, and the characters that become several.  Characters that stay as they are and
+    Hangul syllables are left out.
     """
     src, dst, deleted, multi = [], [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
-        if unicodedata.combining(ch):
-            deleted.append(ch)
+        if 0xD800 <= cp <= 0xDFFF or HANGUL_FIRST <= cp <= HANGUL_LAST:
             continue
         folded = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
-        if folded == ch:
-            continue
-        if len(folded) == 1:
-            src.append(ch)
-            dst.append(folded)
-        elif len(folded) == 0:
+        if not folded:
             deleted.append(ch)
-        elif cp < 0x3000 or 0xFB00 <= cp <= 0xFB4F or 0xFE30 <= cp <= 0xFFEF:
+        elif len(folded) > 1:
             multi.append((ch, folded))
+        elif folded != ch:
+            src.append(ch)
+            dst.append(folded)
     # translate() deletes source characters that have no counterpart in the target.
     return "".join(src) + "".join(deleted), "".join(dst), tuple(multi)
 
 
+def _expand_character(ch: Column) -> Column:
+    """The characters that one character decomposes to, if they are several; else itself."""
+    _, _, multi = _fold_tables()
+    place = F.position(ch, F.lit("".join(source for source, _ in multi)))
+    several = F.element_at(F.split(F.lit("\n".join(target for _, target in multi)), "\n"), place)
+    syllable = F.ascii(ch) - HANGUL_FIRST
+    tail = syllable % 28
+
+    def letter(letters: str, at: Column) -> Column:
+        return F.substr(F.lit(letters), at.cast("int"), F.lit(1))
+
+    hangul = F.concat(letter(HANGUL_LEADS, F.floor(syllable / 588) + 1), letter(HANGUL_VOWELS, F.floor(syllable % 588 / 28) + 1),
+                      F.when(tail > 0, letter(HANGUL_TAILS, tail)).otherwise(""))
+    return (F.when(syllable.between(0, HANGUL_LAST - HANGUL_FIRST), hangul)
+            .when(place > 0, several).otherwise(ch))
+
+
 def fold_accents(c: Column) -> Column:
     """NFKD decomposition with combining marks removed ('ñ' -> 'n', 'ß' stays)."""
     src, dst, multi = _fold_tables()
-    expanded = c
-    for ch, rep in multi:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(rep))
-    # The replacement chain only runs on the rare texts holding such a character; the test
-    # deletes those characters with translate() and compares lengths.
-    rare = "".join(ch for ch, _ in multi)
-    has_rare = F.length(F.translate(c, rare, "")) < F.length(c)
-    return F.translate(F.when(has_rare, expanded).otherwise(c), src, dst)
+    # Only the rare texts with characters that become several are taken apart. translate() finds
+    # them: it deletes those characters, so the text gets shorter.
+    rare = F.length(F.translate(c, "".join(ch for ch, _ in multi), "")) < F.length(c)
+    rare = rare | c.rlike(f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]")
+    characters = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
+    expanded = F.array_join(F.transform(characters, _expand_character), "")
+    return F.translate(F.when(rare, expanded).otherwise(c), src, dst)
 
 
 def fold(c: Column | str) -> Column:

@@ -15,6 +15,8 @@ Commands apply one by one in ``seq`` order, yet nothing here walks them sequenti
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,39 +57,22 @@ def filter_tickets(tickets: DataFrame, status: str | None = None, priority: str
     return out
 
 
-def fold_text(s: str) -> str:
-    """The driver-side twin of :func:`tickettide.functions.text.fold` for search terms."""
-    src, dst, multi = tx._fold_tables()
-    s = s.lower()
-    for ch, rep in multi:
-        s = s.replace(ch, rep)
-    table = {ord(a): b for a, b in zip(src, dst)}
-    table.update({ord(a): None for a in src[len(dst):]})
-    return s.translate(table)
+# Stand for the wildcards of a search pattern while it is folded; no text holds these code points.
+ANY_TEXT, ANY_CHARACTER = "\uFDD0", "\uFDD1"
 
 
 def like_to_regex(pattern: str) -> str:
-    """A SQL LIKE pattern ('%', '_', backslash escapes) as an unanchored Java regex."""
-    def literal(ch: str) -> str:
-        return ch if ch.isalnum() else "\\x{%X}" % ord(ch)
-
-    out, i = [], 0
-    while i < len(pattern):
-        ch = pattern[i]
-        if ch == "\\" and i + 1 < len(pattern):
-            out.append(literal(pattern[i + 1]))
-            i += 2
-            continue
-        out.append(".*" if ch == "%" else "." if ch == "_" else literal(ch))
-        i += 1
-    return "(?s)" + "".join(out)
+    """A SQL LIKE pattern ('%', '_', backslash escapes) as an unanchored Java regex for folded texts."""
+    marked = re.sub(r"(?s)\\(.)|(%)|(_)", lambda m: m[1] or (ANY_TEXT if m[2] else ANY_CHARACTER), pattern)
+    parts = {ANY_TEXT: ".*", ANY_CHARACTER: "."}
+    return "(?s)" + "".join(parts.get(ch) or (ch if ch.isalnum() else "\\x{%X}" % ord(ch)) for ch in tx.fold_text(marked))
 
 
 def search_tickets(tickets: DataFrame, search: str | None) -> DataFrame:
     """Tickets whose folded title or description contains the folded LIKE pattern."""
     if not search:
         return tickets
-    regex = like_to_regex(fold_text(search))
+    regex = like_to_regex(search)
     title = F.coalesce(tx.fold("title").rlike(regex), F.lit(False))
     desc = F.coalesce(tx.fold("description").rlike(regex), F.lit(False))
     return tickets.where(title | desc)
