@@ -139,6 +139,16 @@ def test_fingerprints_match_hashlib(spark, small_dir):
             assert match == [(len(data), hashlib.sha256(data).hexdigest())]
 
 
+def test_large_files_are_hashed_in_chunks(spark, tmp_path, monkeypatch):
+    for size in (1, 1000, 1001, 5_000_000):
+        (tmp_path / f"file {size}.bin").write_bytes(bytes(k % 251 for k in range(size)))
+    (tmp_path / "_SUCCESS").write_bytes(b"x")
+    monkeypatch.setattr(fl, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(fl, "CHUNK_BYTES", 4096)
+    got = {(r["bytes"], r["sha256"]) for r in fl.fingerprint_files(spark, [str(tmp_path)]).collect()}
+    assert got == {(p.stat().st_size, hashlib.sha256(p.read_bytes()).hexdigest()) for p in tmp_path.glob("*.bin")}
+
+
 def _terms(title, description):
     text = unicodedata.normalize("NFKD", f"{title or ''} {description or ''}".lower())
     text = "".join(ch for ch in text if not unicodedata.combining(ch))

@@ -12,10 +12,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickettide.functions import text as tx
+from tickettide.session import ship_package
 
 MIN_DF = 2
 MAX_FEATURES = 5000
@@ -27,21 +29,29 @@ class ModelVersionMissing(LookupError):
     """The requested model version has no weights."""
 
 
-def term_counts(docs: DataFrame, key: str, text: Column) -> DataFrame:
-    """(key, term, cnt) for every term of each document's text."""
-    return (tx.with_terms(tx.spread(docs.select(key, text.alias("_text"))), F.col("_text"), "_terms")
-            .select(key, F.explode("_terms").alias("term"))
-            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("cnt")))
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term of a batch of term lists, in how many of them it is and how often in all."""
+    for batch in batches:
+        terms = batch.column("_terms")
+        found = terms.flatten().dictionary_encode()
+        size, code = max(len(found.dictionary), 1), found.indices.to_numpy(zero_copy_only=False)
+        doc = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False))
+        once = np.unique(doc * size + code) % size
+        yield pa.RecordBatch.from_pydict({"term": found.dictionary, "df": np.bincount(once, minlength=len(found.dictionary)),
+                                          "count": np.bincount(code, minlength=len(found.dictionary))})
 
 
 def fit_vocabulary(docs: DataFrame, text: Column, min_df: int = MIN_DF,
                    max_features: int = MAX_FEATURES) -> DataFrame:
-    """term, index, df, count, idf over the documents (every row is a document)."""
-    keyed = docs.select(F.monotonically_increasing_id().alias("_doc"), text.alias("_text"))
-    n_docs = keyed.agg(F.count(F.lit(1)).alias("n"))
-    per_doc = term_counts(keyed, "_doc", F.col("_text"))
-    stats = (per_doc.groupBy("term")
-             .agg(F.count(F.lit(1)).alias("df"), F.sum("cnt").cast("long").alias("count"))
+    """term, index, df, count, idf over the documents (every row is a document).
+
+    Terms are counted where the documents are; only their counts are shuffled.
+    """
+    ship_package(docs.sparkSession)
+    n_docs = docs.agg(F.count(F.lit(1)).alias("n"))
+    termed = tx.with_terms(tx.spread(docs.select(text.alias("_text"))), F.col("_text"), "_terms").select("_terms")
+    stats = (termed.mapInArrow(_count_terms, "term string, df bigint, count bigint").groupBy("term")
+             .agg(F.sum("df").alias("df"), F.sum("count").alias("count"))
              .where(F.col("df") >= min_df))
     kept = stats.orderBy(F.desc("count"), F.asc("term")).limit(max_features)
     # The kept table has at most max_features rows, so a single ordered window is bounded.
