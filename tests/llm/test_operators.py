@@ -131,15 +131,26 @@ def test_vector_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LEAF_VECTORS", 8)
     pick = random.Random(3)
     rows = [(i, [pick.choice([-0.5, 0.0, 0.25, 0.75]) for _ in range(6)]) for i in range(300)]
-    odd = [(1000, None), (1001, [None] * 6), (1002, [float("nan")] * 6), (1003, [float("inf")] * 6), (1050, [0.5]), rows[3]]
-    vectors = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>")
+    odd = [(1000, None), (1001, [None] * 6), (1002, [float("nan")] * 6), (1003, [float("inf")] * 6), (1050, [0.5]), (None, [0.5] * 6)]
+    # Copies of rows, and an id on several vectors, as queries and as candidates.
+    rows += [rows[3], rows[50], rows[50], (100, [0.75] * 6), (100, [-0.5] * 6)]
+    vectors = spark.createDataFrame([(i, v, "clash", 1) for i, v in rows + odd],
+                                    "vec_id bigint, embedding array<float>, row string, size int")
     expected = []
-    for query, q in rows[::50]:
-        scores = sorted((-sum(int(256 * a) * int(256 * b) for a, b in zip(q, v, strict=True)), i) for i, v in rows if i != query)
+    for at, (query, q) in enumerate(rows):
+        if query % 50:
+            continue
+        scores = sorted((-sum(int(256 * a) * int(256 * b) for a, b in zip(q, v, strict=True)), i)
+                        for other, (i, v) in enumerate(rows) if other != at)
         expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, vector_search.top_products(vector_search.quantised(vectors)).collect())) == sorted(expected)
 
 
+def test_vector_search_without_vectors(spark):
+    empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
+    assert vector_search.top_products(vector_search.quantised(empty)).collect() == []
+
+
 def test_url_rules_and_scores(spark):
     rules = [url_filter.Rule.parse(*x) for x in (("block", "net/"), ("allow", "example.net/en/"))]
     urls = ["http://A.Example.NET/en/1?q=/x", "https://b.example.net/de/#/en/", "http://notnet/en/", None, "no scheme", "http://x.net"]
@@ -189,6 +200,32 @@ def test_main_text_keeps_only_the_article():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<", "short")] == ["", "", "", "<", "short"]
 
 
+def test_no_text_is_lost_after_empty_elements():
+    for empty in ('<svg class="i"/>', "<math/>", "<!-->", "<!--->", "<svg><path d='x'/></svg>", "<!-- a > b -->", "<br/>"):
+        assert main_text.main_text(f"<article><p>One</p>{empty}<p>Two</p></article>") == "One\n\nTwo"
+
+
+@pytest.mark.parametrize("element", ["article", "div", "section"])
+def test_the_element_around_the_densest_text_is_the_article(element):
+    text = ("Long text. " * 20).strip()
+    short = "".join(f"<p>Point {k}.</p>" for k in range(8))
+    page = (f"<body><div>Menu</div><div>Search</div><{element}><h1>Title</h1><div><p>{text}</p></div>{short}"
+            f"<p>{text}</p>{short}</{element}><div>One</div><div>Two</div><div>Three</div></body>")
+    points = [f"Point {k}." for k in range(8)]
+    assert main_text.main_text(page).split("\n\n") == ["Title", text, *points, text, *points]
+
+
+def test_pages_keep_their_rows(spark):
+    long = "<article>" + "<p>Some text of a long page.</p>" * 20_000 + "</article>"
+    rows = [(1, "u", "<p>One</p>"), (1, "u", "<p>One</p>"), (2, None, None), (None, "v", ""), (3, "w", long)]
+    pages = spark.createDataFrame([(*x, "clash", 7) for x in rows], "page_id bigint, url string, html string, text string, n_chars int")
+    got = sorted(main_text.extract(pages).collect(), key=str)
+    assert [tuple(r)[:2] for r in got] == sorted((x[:2] for x in rows), key=lambda x: f"Row(page_id={x[0]}")
+    assert {r["page_id"]: (r["text"], r["n_chars"]) for r in got if r["page_id"] != 3} == {1: ("One", 3), 2: ("", 0), None: ("", 0)}
+    assert [r["n_chars"] for r in got if r["page_id"] == 3] == [20_000 * 25 + 19_999 * 2]
+    assert main_text.extract(pages.limit(0)).collect() == []
+
+
 def test_names_that_only_mention_a_part_keep_their_text():
     body = "<p>" + "Long text. " * 20 + "</p>"
     text = ("Long text. " * 20).strip()

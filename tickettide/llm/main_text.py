@@ -1,11 +1,12 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped to one line per block element. The article is where sliding windows of lines
-hold much text: it begins where their sums surge and ends where they dive. Menus, forms, adverts,
-comments and the like, told by their elements or class names, never become lines. Link text has
-no weight, and lines that the page itself marks as article never count as a dive. A class name
-only tells of a part if all of it does (``comments-area``, but not ``comment-status-open``), and
-never if most of the page's text is inside.
+Markup is stripped to one line per block element. The core of the article is where sliding windows
+of lines hold much text: it begins where their sums surge and ends where they dive. Link text has
+no weight. The article is the whole element around its core, short lines included.
+
+Menus, forms, adverts, comments and the like, told by their elements or class names, never become
+lines. A class name only tells of a part if all of it does (``comments-area``, but not
+``comment-status-open``), and never if most of the page's text is inside.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tickettide.session import ship_package
 WINDOW_LINES = 3
 #: Characters in a window from which it counts as text.
 SURGE = 80
+#: Other cores count too if they have at least this share of the text of the largest.
+LEAST_SHARE = 0.25
 
 #: Elements whose content is never text of the article.
 HIDDEN = "head script style noscript template iframe object svg math canvas audio video select textarea button"
@@ -41,16 +44,18 @@ PLACES = ("area bar block body bottom box buttons col column container content d
           "item items left links list main media outer page panel posts primary right row secondary section site slot "
           "thread top unit wrap wrapper")
 COMMENTS = "comment comments comentarios"
+#: Elements that can hold a whole article.
+CONTAINERS = "article main section div td"
 #: Elements that are the article or title its parts, whatever their names.
 OWN = "article main h1 h2 h3 h4 h5 h6"
 
-hidden, around, blocks, parts, places, remarks, own = (
-    frozenset(x.split()) for x in (HIDDEN, AROUND, BLOCKS, PARTS, PLACES, COMMENTS, OWN))
+hidden, around, blocks, parts, places, remarks, own, containers = (
+    frozenset(x.split()) for x in (HIDDEN, AROUND, BLOCKS, PARTS, PLACES, COMMENTS, OWN, CONTAINERS))
 #: Inside an article, a header holds its title.
 inside = parts - {"header"}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|iframe|svg|math|title)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|<(?!(?:svg|math)\b[^>]*/>)(script|style|noscript|template|textarea|iframe|svg|math|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S | re.I)
 NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -87,16 +92,21 @@ def wrappers(html: str) -> set[int]:
     return {start for start, a, b in closed if (2 * b > marked if marked else 2 * a > total)}
 
 
-def lines_of(html: str) -> Iterator[tuple[str, int]]:
-    """Text and weight of each block element outside menus, forms and other such parts."""
+#: The containers around a line from the outermost on, each with a number of its own and its name.
+Path = tuple[tuple[int, str], ...]
+
+
+def lines_of(html: str) -> Iterator[tuple[str, int, Path]]:
+    """Text, weight and place of each block element outside menus, forms and other such parts."""
     text: list[str] = []
     linked = depth = article = 0
     in_link, skipped, begun = False, "", False
     large: set[int] | None = None
+    path: Path = ()
 
-    def line() -> tuple[str, int]:
+    def line() -> tuple[str, int, Path]:
         found = " ".join(unescape("".join(text)).split())
-        return found, max(len(found) - linked, SURGE if article else 0)
+        return found, max(len(found) - linked, 0), path
 
     at = 0
     for tag in MARKUP.finditer(html):
@@ -135,6 +145,11 @@ def lines_of(html: str) -> Iterator[tuple[str, int]]:
             if not skip and is_part(attributes, inside if article else parts):
                 large = wrappers(html) if large is None else large
                 skip = tag.start() not in large
+        if not skip and name in containers:
+            if not closing:
+                path = (*path, (tag.start(), name))
+            elif any(x[1] == name for x in path):
+                path = path[:max(i for i, x in enumerate(path) if x[1] == name)]
         if skip:
             skipped, depth = name, 1
         elif name in ("article", "main"):
@@ -145,23 +160,49 @@ def lines_of(html: str) -> Iterator[tuple[str, int]]:
         yield line()
 
 
+def cores(weight: np.ndarray) -> list[np.ndarray]:
+    """Runs of lines from a surge of text to the next dive, without light lines at their ends."""
+    sums = np.convolve(weight, np.ones(WINDOW_LINES, int))[WINDOW_LINES - 1:]
+    full = np.convolve(sums >= min(SURGE, sums.max()), np.ones(WINDOW_LINES, int))[:len(weight)] > 0
+    runs = np.split(np.arange(len(weight)), np.flatnonzero(np.diff(full)) + 1)
+    heavy = weight * WINDOW_LINES >= min(SURGE, sums.max())
+    dense = [run[heavy[run]] for run in runs if full[run[0]]]
+    found = [np.arange(run[0], run[-1] + 1) for run in dense if len(run)]
+    sizes = [weight[run].sum() for run in found]
+    return [run for run, size in zip(found, sizes, strict=True) if size >= LEAST_SHARE * max(sizes)]
+
+
+def element_around(core: np.ndarray, paths: list[Path]) -> Path:
+    """The element that holds a core, with what belongs to it, such as a title above the text.
+
+    An enclosing article is taken whole. Other elements count if they add few lines.
+    """
+    first, last = paths[core[0]], [paths[i] for i in core]
+    shared = 0
+    while shared < len(first) and all(x[:shared + 1] == first[:shared + 1] for x in last):
+        shared += 1
+    articles = [i for i, x in enumerate(first[:shared], 1) if x[1] == "article"]
+    if articles:
+        return first[:articles[-1]]
+    held = sum(x[:shared] == first[:shared] for x in paths)
+    while shared > 1 and sum(x[:shared - 1] == first[:shared - 1] for x in paths) <= held + WINDOW_LINES:
+        shared -= 1
+    return first[:shared]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, with an empty line between them."""
     lines = [x for x in lines_of(html or "") if x[0]]
     if not lines:
         return ""
-    weight = np.array([x[1] for x in lines])
-    sums = np.convolve(weight, np.ones(WINDOW_LINES, int))[WINDOW_LINES - 1:]
-    full = sums >= min(SURGE, sums.max())
-    kept, inside = [], False
-    for i, (text, _) in enumerate(lines):
-        if not inside and full[i] and weight[i]:
-            inside = True
-        elif inside and not full[i] and not full[max(0, i - WINDOW_LINES + 1):i].any():
-            inside = False
-        if inside:
-            kept.append(text)
-    return "\n\n".join(kept)
+    texts, weight, paths = zip(*lines, strict=True)
+    kept: set[int] = set()
+    for core in cores(np.array(weight)) or [np.arange(len(lines))]:
+        around_it = element_around(core, paths)
+        kept.update(core.tolist())
+        # The page as a whole is no article: of its lines, those in no other element belong to the core.
+        kept.update(i for i, path in enumerate(paths) if (path[:len(around_it)] == around_it if around_it else not path))
+    return "\n\n".join(texts[i] for i in sorted(kept))
 
 
 def extract(pages: DataFrame) -> DataFrame:
