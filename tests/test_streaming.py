@@ -113,3 +113,31 @@ def test_late_and_repeated_files_do_not_change_the_result(spark, small_dir, stag
     _stage([again, parts[1], parts[3]], landing)
     got = sc.run_apply_commands(spark, landing, tickets, classify, out, max_files=1)
     assert _rows(got) == _rows(want)
+
+
+def test_changes_and_seqs_stay_few_however_many_batches_came(spark, small_dir, tmp_path):
+    commands = tb.load_commands(spark, small_dir)
+    tickets = tb.load_tickets(spark, small_dir)
+    classify = _classifier(spark, small_dir)
+    parts = _landing(spark, commands, str(tmp_path / "parts"), 7)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    _stage(parts, str(landing))
+    got = sc.run_apply_commands(spark, str(landing), tickets, classify, out, max_files=1)
+    want, _ = tk.apply_commands(tickets, commands, classify)
+    assert _rows(got) == _rows(want.select(tb.TICKET_COLUMNS))
+    state = sc._last_commit(spark, out, 100)
+    assert [part[2] for part in state["parts"]] == [4, 2, 1]
+    ranges = spark.read.parquet(f"{out}/seqs/batch={state['batch']}")
+    assert sum(r["hi"] - r["lo"] + 1 for r in ranges.collect()) == commands.select("seq").distinct().count()
+
+
+def test_seq_ranges(spark):
+    first = spark.createDataFrame([(i,) for i in (1, 2, 2, 3, 7, 9, 10, 25)], "seq long")
+    ranges = sc.seq_ranges(first, bucket=10)
+    assert _rows(ranges.select("lo", "hi")) == [(1, 3), (7, 7), (9, 9), (10, 10), (25, 25)]
+    more = spark.createDataFrame([(i,) for i in (4, 5, 6, 8, 11, 26)], "seq long")
+    both = sc.seq_ranges(more, ranges, bucket=10)
+    assert _rows(both.select("lo", "hi")) == [(1, 9), (10, 11), (25, 26)]
+    asked = spark.createDataFrame([(i,) for i in (0, 5, 5, 12, 26)], "seq long")
+    assert _rows(sc.within_ranges(asked, both, bucket=10)) == [(5,), (26,)]

@@ -14,8 +14,11 @@ record with the seq and id high-water marks is written last.  A batch reads the
 left by the latest committed batch before it, never the one it is writing.
 
 The ticket table is kept merge-on-read: a batch writes only the rows it changed plus
-tombstones for deleted ids, so its cost follows the batch, not the table.  The current
-table is the base table overlaid with the latest version of every changed id.
+tombstones for deleted ids.  The current table is the base table overlaid with the latest
+version of every changed id.  Changes are merged as they pile up, two parts of equal age at a
+time, so that there are never more parts than the logarithm of the number of batches, each sorted
+by id.  The seqs applied so far are kept as ranges.  So a batch costs about the same however many
+came before it.
 
 Commands take effect in seq order.  When one arrives after commands that follow it, new
 ids and later effects may change, so that batch applies all commands received so far again
@@ -27,7 +30,7 @@ from __future__ import annotations
 import json
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickettide.operators import tickets as tk
@@ -107,16 +110,60 @@ def _commit(spark: SparkSession, out: str, batch_id: int, state: dict) -> None:
         .write.mode("overwrite").json(f"{out}/commits/batch={batch_id}")
 
 
-def _live_batches(spark: SparkSession, out: str, name: str, before: int | None = None) -> DataFrame | None:
-    """Output ``name`` of the batches that count, with their ``batch``; None if there are none.
+# ------------------------------------------------------------------- parts of changes
 
-    These are the committed batches below ``before``, from the last one that wrote everything.
+def _part_path(out: str, part: list[int]) -> str:
+    first, last, _ = part
+    return f"{out}/changes/batch={last}" if first == last else f"{out}/merged/{first}-{last}"
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    """The last change of each id."""
+    return (changes.groupBy("id").agg(F.max_by(F.struct(*TICKET_COLUMNS, "_deleted", "_batch"), "_batch").alias("t"))
+            .select("t.*"))
+
+
+def _read_parts(spark: SparkSession, out: str, parts: list[list[int]]) -> DataFrame:
+    return spark.read.parquet(*[_part_path(out, part) for part in parts])
+
+
+def _merge_parts(spark: SparkSession, out: str, parts: list[list[int]]) -> list[list[int]]:
+    """Merge the newest parts while the one before holds no more batches; returns what is left.
+
+    A part is its first and last batch and the number of its batches.
     """
-    commit = _last_commit(spark, out, sys.maxsize if before is None else before)
-    if commit is None:
-        return None
-    rows = spark.read.parquet(f"{out}/{name}")
-    return rows.where(F.col("batch").between(commit["whole"], commit["batch"]))
+    *older, newest = parts
+    merged = [newest]
+    while older and older[-1][2] <= newest[2]:
+        merged.insert(0, older.pop())
+        newest = [merged[0][0], newest[1], merged[0][2] + newest[2]]
+    if len(merged) > 1:
+        (_latest(_read_parts(spark, out, merged)).repartitionByRange("id").sortWithinPartitions("id")
+         .write.mode("overwrite").parquet(_part_path(out, newest)))
+    return [*older, newest]
+
+
+# --------------------------------------------------------------------- applied commands
+
+def seq_ranges(seqs: DataFrame, known: DataFrame | None = None, bucket: int = tk.SEQ_BUCKET) -> DataFrame:
+    """Ranges ``lo`` to ``hi`` without a gap that hold all of ``seqs`` and of the ``known`` ranges.
+
+    No range reaches beyond its ``bucket`` of seqs, so ranges can be joined by it.
+    """
+    found = seqs.select(F.floor(F.col("seq") / bucket).alias("bucket"), F.col("seq").alias("lo"), F.col("seq").alias("hi"))
+    if known is not None:
+        found = found.unionByName(known)
+    order = Window.partitionBy("bucket").orderBy("lo", "hi")
+    reached = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("lo") > reached + 1, F.lit(True)).cast("int")
+    return (found.withColumn("_begins", begins).withColumn("_range", F.sum("_begins").over(order))
+            .groupBy("bucket", "_range").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_range"))
+
+
+def within_ranges(commands: DataFrame, ranges: DataFrame, bucket: int = tk.SEQ_BUCKET) -> DataFrame:
+    """The distinct seqs of ``commands`` that are in one of the ``ranges``."""
+    seqs = commands.select("seq", F.floor(F.col("seq") / bucket).alias("bucket")).distinct()
+    return seqs.join(ranges, "bucket").where(F.col("seq").between(F.col("lo"), F.col("hi"))).select("seq")
 
 
 # -------------------------------------------------------------------------- the table
@@ -128,15 +175,15 @@ def current_tickets(spark: SparkSession, base: DataFrame, out: str, before: int
     ``before`` limits the overlay to batches below it; ``ids`` restricts the result to
     those ids (a semi-join, so only touched rows are read into the batch).
     """
-    rows = base.select(TICKET_COLUMNS).withColumns({"batch": F.lit(-1).cast("long"), "_deleted": F.lit(False)})
-    changes = _live_batches(spark, out, "changes", before)
-    if changes is not None:
-        rows = rows.unionByName(changes.withColumn("batch", F.col("batch").cast("long")))
+    rows = base.select(TICKET_COLUMNS).withColumns({"_deleted": F.lit(False), "_batch": F.lit(-1).cast("long")})
+    commit = _last_commit(spark, out, sys.maxsize if before is None else before)
+    if commit is not None:
+        rows = rows.unionByName(_read_parts(spark, out, commit["parts"]))
     if ids is not None:
-        rows = rows.join(ids, "id", "left_semi")
-    latest = (rows.groupBy("id").agg(F.max_by(F.struct(*TICKET_COLUMNS, "_deleted"), "batch").alias("t"))
-              .select("t.*"))
-    return latest.where(~F.col("_deleted")).select(TICKET_COLUMNS)
+        least, most = ids.agg(F.min("id"), F.max("id")).first()
+        # The range lets the scan skip what lies outside; parts are sorted by id.
+        rows = rows.where(F.col("id").between(least, most)).join(ids, "id", "left_semi")
+    return _latest(rows).where(~F.col("_deleted")).select(TICKET_COLUMNS)
 
 
 def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_water: int, classify,
@@ -148,16 +195,16 @@ def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/commands/batch={batch_id}")
         arrived = spark.read.parquet(f"{out}/commands/batch={batch_id}")
-        state = _last_commit(spark, out, batch_id) or {"seq": None, "id": high_water, "whole": batch_id}
+        state = _last_commit(spark, out, batch_id) or {"batch": None, "seq": None, "id": high_water, "parts": []}
+        applied_before = None if state["batch"] is None else spark.read.parquet(f"{out}/seqs/batch={state['batch']}")
         seen, late = None, False
         overdue = arrived.where(F.col("seq") <= state["seq"]) if state["seq"] is not None else None
         if overdue is not None and not overdue.isEmpty():
-            log = spark.read.parquet(f"{out}/commands").where(F.col("batch") < batch_id)
-            seen = log.join(overdue, "seq", "left_semi").select("seq").distinct()
+            seen = within_ranges(overdue, applied_before)
             late = not overdue.join(seen, "seq", "left_anti").isEmpty()
         if late:
             everything = spark.read.parquet(f"{out}/commands").where(F.col("batch") <= batch_id)
-            touched, state = base, {**state, "id": high_water, "whole": batch_id}
+            touched, state = base, {**state, "id": high_water, "parts": []}
             table, outcomes = tk.apply_commands(base, everything, classify, high_water=high_water)
         else:
             targets = arrived.where(F.col("id").isNotNull()).select("id").distinct()
@@ -172,14 +219,15 @@ def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_
                    .withColumn("_deleted", F.lit(False)))
         tombstones = (touched.join(applied.where(F.col("op") == "delete").select("id"), "id", "left_semi")
                       .withColumn("_deleted", F.lit(True)))
-        (upserts.unionByName(tombstones).select(*TICKET_COLUMNS, "_deleted")
+        (upserts.unionByName(tombstones).select(*TICKET_COLUMNS, "_deleted", F.lit(batch_id).cast("long").alias("_batch"))
          .write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}"))
         marks = done.agg(F.max("seq").alias("seq"),
                          F.max(F.when((F.col("op") == "create") & (F.col("outcome") == "applied"), F.col("id")))
                          .alias("id")).first()
         seqs = [x for x in (marks["seq"], state["seq"]) if x is not None]
-        _commit(spark, out, batch_id, {"batch": batch_id, "whole": state["whole"], "seq": max(seqs, default=None),
-                                       "id": max(state["id"], marks["id"] or 0)})
+        seq_ranges(arrived, applied_before).coalesce(1).write.mode("overwrite").parquet(f"{out}/seqs/batch={batch_id}")
+        _commit(spark, out, batch_id, {"batch": batch_id, "seq": max(seqs, default=None), "id": max(state["id"], marks["id"] or 0),
+                                       "parts": _merge_parts(spark, out, [*state["parts"], [batch_id, batch_id, 1]])})
 
     _run(stream.writeStream.foreachBatch(process), f"{out}/checkpoint")
     return current_tickets(spark, base, out)
