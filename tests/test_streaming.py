@@ -141,3 +141,26 @@ def test_seq_ranges(spark):
     assert _rows(both.select("lo", "hi")) == [(1, 9), (10, 11), (25, 26)]
     asked = spark.createDataFrame([(i,) for i in (0, 5, 5, 12, 26)], "seq long")
     assert _rows(sc.within_ranges(asked, both, bucket=10)) == [(5,), (26,)]
+
+
+def test_late_changes_redo_only_their_own_tickets(spark, small_dir, tmp_path, monkeypatch):
+    commands = tb.load_commands(spark, small_dir)
+    tickets = tb.load_tickets(spark, small_dir)
+    classify = _classifier(spark, small_dir)
+    # Every seventh update, status change and delete comes after all other commands.
+    late = (F.col("op") != "create") & (F.col("seq") % 7 == 0)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for name, some in (("a", ~late), ("b", late)):
+        commands.where(some).coalesce(1).write.parquet(str(tmp_path / name))
+        _stage([str(tmp_path / name)], str(landing))
+    applied = []
+    apply_commands = tk.apply_commands
+    monkeypatch.setattr(tk, "apply_commands", lambda table, some, *a, **k: applied.append(some.count()) or apply_commands(table, some, *a, **k))
+    got = sc.run_apply_commands(spark, str(landing), tickets, classify, out, max_files=1)
+    monkeypatch.undo()
+    want, outcomes = tk.apply_commands(tickets, commands, classify)
+    assert _rows(got) == _rows(want.select(tb.TICKET_COLUMNS))
+    assert len(applied) == 3 and applied[1] < commands.count()
+    assert sorted(map(str, sc.latest_outcomes(spark, out).collect())) == sorted(
+        map(str, outcomes.where("outcome <> 'replay'").select("seq", "op", "id", "outcome").collect()))

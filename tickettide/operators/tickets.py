@@ -163,6 +163,14 @@ STATE_FIELDS = ("title", "description", "status", "priority")
 STATE_TYPE = "struct<title:string,description:string,status:string,priority:string>"
 
 
+def created_fields() -> list[Column]:
+    """The state fields that a create command gives its ticket; a missing status or priority takes its default."""
+    def given(name: str, default: str) -> Column:
+        return F.when(F.coalesce(F.col(name), F.lit("")) == "", F.lit(default)).otherwise(F.col(name)).alias(name)
+
+    return [F.col("title"), F.col("description"), given("status", DEFAULT_STATUS), given("priority", DEFAULT_PRIORITY)]
+
+
 def command_steps(tickets: DataFrame, commands: DataFrame, high_water: int | None = None,
                   seen: DataFrame | None = None, bucket: int = SEQ_BUCKET) -> DataFrame:
     """What each command does to a ticket table, one row per ``seq``.
@@ -197,12 +205,7 @@ def command_steps(tickets: DataFrame, commands: DataFrame, high_water: int | Non
     # Accepted creates: dense ids in seq order above the high-water mark.
     accepted = number_in_order(cmds.where((F.col("op") == "create") & F.col("reason").isNull()), ["seq"], "_n")
 
-    def given(name: str, default: str) -> Column:
-        return F.when(F.coalesce(F.col(name), F.lit("")) == "", F.lit(default)).otherwise(F.col(name)).alias(name)
-
-    created = step(accepted, F.lit(high_water) + F.col("_n"), F.lit("applied"),
-                   after=F.struct("title", "description", given("status", DEFAULT_STATUS),
-                                  given("priority", DEFAULT_PRIORITY)))
+    created = step(accepted, F.lit(high_water) + F.col("_n"), F.lit("applied"), after=F.struct(*created_fields()))
     targets = F.coalesce(F.col("op").isin("update", "set_status", "delete"), F.lit(False))
     refused = step(cmds.where(~targets & F.col("reason").isNotNull()),
                    F.when(F.col("op") == "create", F.lit(None)).otherwise(F.col("id")), F.col("reason"))

@@ -20,9 +20,10 @@ time, so that there are never more parts than the logarithm of the number of bat
 by id.  The seqs applied so far are kept as ranges.  So a batch costs about the same however many
 came before it.
 
-Commands take effect in seq order.  When one arrives after commands that follow it, new
-ids and later effects may change, so that batch applies all commands received so far again
-and writes the whole table and all outcomes; they stand in for those of earlier batches.
+Commands take effect in seq order.  When an update, status change or delete arrives after commands
+that follow it, all commands of its ticket are applied again, and only those.  A late creation moves
+the ids of all later ones, so that batch applies all commands received so far again and writes the
+whole table and all outcomes; they stand in for those of earlier batches.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickettide.operators import tickets as tk
-from tickettide.sources.tables import COMMAND_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, path_exists
+from tickettide.sources.tables import COMMAND_SCHEMA, PREDICTION_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA, path_exists
 
 
 def command_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -186,6 +187,40 @@ def current_tickets(spark: SparkSession, base: DataFrame, out: str, before: int
     return _latest(rows).where(~F.col("_deleted")).select(TICKET_COLUMNS)
 
 
+def latest_outcomes(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """seq, op, id and outcome of every command applied so far, as its last application had it."""
+    commit = _last_commit(spark, out, sys.maxsize if before is None else before)
+    if commit is None:
+        return spark.createDataFrame([], "seq long, op string, id long, outcome string")
+    rows = spark.read.parquet(f"{out}/outcomes").where(F.col("batch").between(commit["whole"], commit["batch"]))
+    return (rows.where(F.col("outcome") != "replay").groupBy("seq")
+            .agg(F.max_by(F.struct("op", "id", "outcome"), "batch").alias("o")).select("seq", "o.*"))
+
+
+def _redo_tickets(spark: SparkSession, base: DataFrame, out: str, batch_id: int, ids: DataFrame,
+                  high_water: int, classify) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply all commands for the tickets ``ids`` again, from their first state on.
+
+    Returns that first state, the tickets as they are now, and the outcome of each command.
+    """
+    log = spark.read.parquet(f"{out}/commands").where(F.col("batch") <= batch_id).drop("batch").dropDuplicates(["seq"])
+    births = (latest_outcomes(spark, out, batch_id).where((F.col("op") == "create") & (F.col("outcome") == "applied"))
+              .join(ids, "id", "left_semi").select("id", F.col("seq").alias("_birth")))
+    # Predictions never change after creation; a deleted ticket stays deleted and needs none.
+    predicted = current_tickets(spark, base, out, before=batch_id, ids=ids).select("id", *PREDICTION_COLUMNS)
+    created = (log.drop("id").join(births, F.col("seq") == F.col("_birth"))
+               .select("id", *tk.created_fields(), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+               .join(predicted, "id", "left").select(TICKET_COLUMNS))
+    first = base.select(TICKET_COLUMNS).join(ids, "id", "left_semi").unionByName(created)
+    commands = log.where(F.col("op") != "create").join(ids, "id", "left_semi").join(births, "id", "left")
+    early = F.coalesce(F.col("seq") < F.col("_birth"), F.lit(False))
+    table, outcomes = tk.apply_commands(first, commands.where(~early).drop("_birth"), classify, high_water=high_water)
+    # An unknown operation is refused whether its ticket exists or not.
+    missed = commands.where(early).select("seq", "op", "id", F.when(
+        F.col("op").isin("update", "set_status", "delete"), F.lit("not_found")).otherwise(tk.command_reason()).alias("outcome"))
+    return first, table, outcomes.unionByName(missed)
+
+
 def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_water: int, classify,
                   out: str) -> DataFrame:
     """Apply a stream of commands to ``base``; returns the final table.
@@ -195,21 +230,31 @@ def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/commands/batch={batch_id}")
         arrived = spark.read.parquet(f"{out}/commands/batch={batch_id}")
-        state = _last_commit(spark, out, batch_id) or {"batch": None, "seq": None, "id": high_water, "parts": []}
+        state = _last_commit(spark, out, batch_id) or {
+            "batch": None, "whole": batch_id, "seq": None, "id": high_water, "parts": []}
         applied_before = None if state["batch"] is None else spark.read.parquet(f"{out}/seqs/batch={state['batch']}")
-        seen, late = None, False
+        seen, everything, redone = None, False, None
         overdue = arrived.where(F.col("seq") <= state["seq"]) if state["seq"] is not None else None
         if overdue is not None and not overdue.isEmpty():
             seen = within_ranges(overdue, applied_before)
-            late = not overdue.join(seen, "seq", "left_anti").isEmpty()
-        if late:
-            everything = spark.read.parquet(f"{out}/commands").where(F.col("batch") <= batch_id)
-            touched, state = base, {**state, "id": high_water, "parts": []}
-            table, outcomes = tk.apply_commands(base, everything, classify, high_water=high_water)
+            late = overdue.join(seen, "seq", "left_anti")
+            everything = not late.where((F.col("op") == "create") & tk.command_reason().isNull()).isEmpty()
+            # Tickets that this batch creates are younger than any late command.
+            late = late.where((F.col("op") != "create") & (F.col("id") <= state["id"])).select("id").distinct()
+            if not everything and not late.isEmpty():
+                redone = _redo_tickets(spark, base, out, batch_id, late, state["id"], classify)
+                again = arrived.where(F.col("op") != "create").join(late, "id", "left_semi").join(seen, "seq", "left_anti")
+                arrived = arrived.join(again.select("seq").distinct(), "seq", "left_anti")
+        if everything:
+            log = spark.read.parquet(f"{out}/commands").where(F.col("batch") <= batch_id)
+            touched, state = base, {**state, "id": high_water, "whole": batch_id, "parts": []}
+            table, outcomes = tk.apply_commands(base, log, classify, high_water=high_water)
         else:
             targets = arrived.where(F.col("id").isNotNull()).select("id").distinct()
             touched = current_tickets(spark, base, out, before=batch_id, ids=targets)
             table, outcomes = tk.apply_commands(touched, arrived, classify, high_water=state["id"], seen=seen)
+        if redone is not None:
+            outcomes = outcomes.unionByName(redone[2])
         outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch={batch_id}")
         done = spark.read.parquet(f"{out}/outcomes/batch={batch_id}")
         (done.where(~F.col("outcome").isin("applied", "no_change", "replay"))
@@ -219,14 +264,21 @@ def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_
                    .withColumn("_deleted", F.lit(False)))
         tombstones = (touched.join(applied.where(F.col("op") == "delete").select("id"), "id", "left_semi")
                       .withColumn("_deleted", F.lit(True)))
+        if redone is not None:
+            first, now, _ = redone
+            ids = first.select("id")
+            upserts = upserts.join(ids, "id", "left_anti").unionByName(now.withColumn("_deleted", F.lit(False)))
+            tombstones = (tombstones.join(ids, "id", "left_anti")
+                          .unionByName(first.join(now, "id", "left_anti").withColumn("_deleted", F.lit(True))))
         (upserts.unionByName(tombstones).select(*TICKET_COLUMNS, "_deleted", F.lit(batch_id).cast("long").alias("_batch"))
          .write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}"))
         marks = done.agg(F.max("seq").alias("seq"),
                          F.max(F.when((F.col("op") == "create") & (F.col("outcome") == "applied"), F.col("id")))
                          .alias("id")).first()
         seqs = [x for x in (marks["seq"], state["seq"]) if x is not None]
-        seq_ranges(arrived, applied_before).coalesce(1).write.mode("overwrite").parquet(f"{out}/seqs/batch={batch_id}")
-        _commit(spark, out, batch_id, {"batch": batch_id, "seq": max(seqs, default=None), "id": max(state["id"], marks["id"] or 0),
+        received = spark.read.parquet(f"{out}/commands/batch={batch_id}")
+        seq_ranges(received, applied_before).coalesce(1).write.mode("overwrite").parquet(f"{out}/seqs/batch={batch_id}")
+        _commit(spark, out, batch_id, {"batch": batch_id, "whole": state["whole"], "seq": max(seqs, default=None), "id": max(state["id"], marks["id"] or 0),
                                        "parts": _merge_parts(spark, out, [*state["parts"], [batch_id, batch_id, 1]])})
 
     _run(stream.writeStream.foreachBatch(process), f"{out}/checkpoint")
