@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickettide.operators import tickets as tk
+from tickettide.plans import tickets as plans
 from tickettide.sources import tables as tb
 
 STATUSES = {"pendiente", "en_proceso", "resuelto"}
@@ -179,3 +181,51 @@ def test_backfill_fills_only_missing_predictions(spark, small_dir):
     old = tickets.where("prediction_status = 'predicted'")
     assert old.exceptAll(once).isEmpty()
     assert once.where("prediction_status <> 'predicted' and trim(title) <> ''").isEmpty()
+
+
+def test_resolution_times_match_replay(spark, small_dir):
+    tickets, commands = tb.load_tickets(spark, small_dir), tb.load_commands(spark, small_dir)
+    rows = sorted({c["seq"]: c for c in commands.collect()}.values(), key=lambda c: c["seq"])
+    first = {t["id"]: t.asDict() for t in tickets.collect()}
+    table, outcomes = dict(first), {o[0]: o for o in replay(first.values(), rows)[1]}
+    state = {i: [t["status"], t["created_at"], t["predicted_category"], t["priority"], None] for i, t in table.items()}
+    found = {}
+    for c in rows:
+        _, op, i, outcome = outcomes[c["seq"]]
+        if outcome != "applied" or op == "delete":
+            continue
+        if op == "create":
+            state[i] = [c["status"] or "pendiente", c["ts"], "new", c["priority"] or "media", None]
+            continue
+        now = state[i]
+        was, now[0] = now[0], c["status"]
+        now[3] = c["priority"] if op == "update" else now[3]
+        if (was == "resuelto") == (now[0] == "resuelto"):
+            continue
+        if now[0] == "resuelto":
+            now[4] = [(c["ts"] - now[1]).total_seconds() / 3600, 0]
+            found.setdefault((now[2], now[3]), []).append(now[4])
+        else:
+            now[1] = c["ts"]
+            if now[4]:
+                now[4][1] = 1
+    want = {}
+    for key, waits in found.items():
+        hours = [h for h, _ in waits if h >= 0]
+        want[key] = (len(waits), sum(again for _, again in waits), len(waits) - len(hours), statistics.median(hours) if hours else None)
+
+    def classify(created):
+        return created.select("id", F.lit("new").alias("predicted_category"))
+
+    got = tk.resolution_times(tickets, tk.command_steps(tickets, commands), classify).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:5] for r in got} == {k: v[:3] for k, v in want.items()}
+    assert all(r["median_hours"] == pytest.approx(want[tuple(r)[:2]][3]) for r in got)
+    assert sum(r["resolutions"] for r in got) > 50
+
+
+def test_swapped_versions_swap_the_columns(spark, small_dir):
+    there = {tuple(r) for r in plans.model_upgrade_impact(spark, small_dir).select("old_category", "new_category", "tickets", "unresolved").collect()}
+    back = {tuple(r) for r in plans.model_upgrade_impact(spark, small_dir, "v0.2", "v0.1")
+            .select("new_category", "old_category", "tickets", "unresolved").collect()}
+    assert there == back
+    assert sum(r[2] for r in there) == plans.classify_or_degrade(spark, small_dir).where("prediction_status = 'predicted'").count()

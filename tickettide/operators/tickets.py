@@ -29,6 +29,7 @@ from tickettide.sources.tables import (
     DEFAULT_PRIORITY, DEFAULT_STATUS, MAX_TITLE_CHARS, PREDICTION_COLUMNS, TICKET_COLUMNS,
     TICKET_PRIORITIES, TICKET_STATUSES)
 
+RESOLVED = "resuelto"
 OPS = ("create", "update", "set_status", "delete")
 # Width of a seq bucket for the two-level scans and the create numbering.
 SEQ_BUCKET = 1 << 16
@@ -380,3 +381,50 @@ def command_lateness(commands: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame
     return (scanned.groupBy(F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("commands"), F.count_if("_late").alias("late"),
                  F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("max_lateness_seconds")))
+
+
+def command_throughput(commands: DataFrame) -> DataFrame:
+    """Per operation and hour of arrival (UTC): commands, and the share of them that break a rule.
+
+    Copies of a command (same seq) count once.
+    """
+    once = commands.dropDuplicates(["seq"])
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    return (once.groupBy("op", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("commands"), F.avg(command_reason().isNotNull().cast("int")).alias("rejected_share")))
+
+
+def resolution_times(tickets: DataFrame, steps: DataFrame, classify) -> DataFrame:
+    """How long tickets waited for each resolution, per predicted category and priority.
+
+    ``steps`` are those of :func:`command_steps` on ``tickets``.  A ticket is resolved and reopened
+    by turns, so a wait begins at the move before, or at the ticket's creation.  Moves and waits are
+    numbered in order, which finds the neighbours of a move and the exact medians without taking a
+    busy ticket or a large group into one task.
+    """
+    resolved = F.col("after.status") == RESOLVED
+    moves = steps.where((F.col("outcome") == "applied") & (resolved != (F.col("before.status") == RESOLVED))).select(
+        "id", "seq", "ts", F.col("after.priority").alias("priority"), resolved.alias("resolves"))
+    moves = number_in_order(moves, ["id", "seq"], "_n")
+    before = moves.select("id", (F.col("_n") + 1).alias("_n"), F.col("ts").alias("_reopened_at"))
+    after = moves.select("id", (F.col("_n") - 1).alias("_n"), F.lit(1).alias("_reopens"))
+    ends = moves.where("resolves").join(before, ["id", "_n"], "left").join(after, ["id", "_n"], "left")
+
+    created = (steps.where((F.col("op") == "create") & (F.col("outcome") == "applied"))
+               .join(ends.select("id").distinct(), "id", "left_semi")
+               .select("id", "after.title", "after.description", F.col("ts").alias("created_at")))
+    births = tickets.select("id", "created_at", "predicted_category").unionByName(
+        created.select("id", "created_at").join(classify(created).select("id", "predicted_category"), "id"))
+    wait = F.unix_micros("ts") - F.unix_micros(F.coalesce("_reopened_at", "created_at"))
+    group = ["predicted_category", "priority"]
+    waits = number_in_order(ends.join(births, "id").select(*group, "seq", "_reopens", wait.alias("wait")),
+                            [*group, "wait", "seq"], "_n")
+    # Waits that would end before they begin come first in their group.
+    in_order = F.col("wait") >= 0
+    totals = waits.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("resolutions"), F.count("_reopens").alias("reopened"), F.count_if(~in_order).alias("out_of_order"),
+        F.min(F.when(in_order, F.col("_n"))).alias("_first"), F.max(F.when(in_order, F.col("_n"))).alias("_last"))
+    sides = F.array(F.expr("(_first + _last) div 2"), F.expr("(_first + _last + 1) div 2"))
+    medians = (totals.select(F.col("_first"), F.explode(sides).alias("_n")).join(waits.select("_n", "wait"), "_n")
+               .groupBy("_first").agg((F.avg("wait") / 3_600_000_000).alias("median_hours")))
+    return totals.join(medians, "_first", "left").select(*group, "resolutions", "reopened", "out_of_order", "median_hours")

@@ -103,15 +103,11 @@ def persist_model(spark: SparkSession, data_dir: str, out: str | None = None,
     out = out or scratch_dir(spark, "persist_model")
     md.save_model(model, f"{out}/model", version)
     loaded, loaded_version = md.load_model(spark, f"{out}/model")
-    rows = (_split(spark, data_dir, "validation").select("id", "title", "description")
-            .withColumn("_r", F.monotonically_increasing_id()))
-    before = md.score_with_model(model, rows).select(
-        "_r", F.col("predicted_category").alias("_p0"), F.col("confidence").alias("_c0"))
-    after = md.score_with_model(loaded, rows).select("_r", "id", "predicted_category", "confidence")
-    return (after.join(before, "_r")
-            .select("id", "predicted_category", "confidence", F.lit(loaded_version).alias("model_version"),
-                    ((F.col("predicted_category") == F.col("_p0")) & (F.col("confidence") == F.col("_c0")))
-                    .alias("same_as_saved")))
+    before = (md.score_with_model(model, _split(spark, data_dir, "validation").select("id", "title", "description"))
+              .withColumnsRenamed({"predicted_category": "_category", "confidence": "_confidence"}))
+    same = (F.col("predicted_category") == F.col("_category")) & (F.col("confidence") == F.col("_confidence"))
+    return md.score_with_model(loaded, before).select(
+        "id", "predicted_category", "confidence", F.lit(loaded_version).alias("model_version"), same.alias("same_as_saved"))
 
 
 def _write_evaluation(spark: SparkSession, scored: DataFrame, labels: DataFrame, out: str, split: str,

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickettide.operators import model as md
 from tickettide.operators import tickets as tk
-from tickettide.session import scratch_dir
+from tickettide.session import ensure_checkpoint_dir, scratch_dir
 from tickettide.sources import tables as tb
 
 DEFAULT_VERSION = "v0.1"
@@ -139,3 +140,31 @@ def delete_tickets(spark: SparkSession, data_dir: str, out: str | None = None) -
 def command_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: commands, how many arrived behind an earlier command, and by how much."""
     return tk.command_lateness(tb.load_commands(spark, data_dir))
+
+
+def command_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per operation and hour of arrival: commands and the share rejected, for sizing stream triggers."""
+    return tk.command_throughput(tb.load_commands(spark, data_dir))
+
+
+def resolution_times(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """How long tickets wait for their resolution, and how often resolved ones are reopened."""
+    tickets = tb.load_tickets(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    steps = tk.command_steps(tickets, tb.load_commands(spark, data_dir)).checkpoint()
+    return tk.resolution_times(tickets, steps, ticket_classifier(spark, data_dir, version))
+
+
+def model_upgrade_impact(spark: SparkSession, data_dir: str, old: str = DEFAULT_VERSION, new: str = "v0.2") -> DataFrame:
+    """Which categories tickets would move between if the classifier ``new`` replaced ``old``."""
+    weights = tb.load_table(spark, data_dir, "model_weights")
+    labels = tb.label_list(tb.load_label_set(spark, data_dir))
+    scored, carry = tb.load_tickets(spark, data_dir), ["title", "description", "status"]
+    for version, name in ((old, "old"), (new, "new")):
+        scored = (md.predict_with_weights(scored, "id", weights, labels, version, carry=carry)
+                  .withColumnsRenamed({"predicted_category": f"{name}_category", "confidence": f"{name}_confidence"})
+                  .drop("model_version"))
+        carry = [*carry, f"{name}_category", f"{name}_confidence"]
+    return scored.groupBy("old_category", "new_category").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("status") != tk.RESOLVED).alias("unresolved"),
+        F.avg("old_confidence").alias("old_confidence"), F.avg("new_confidence").alias("new_confidence"))
