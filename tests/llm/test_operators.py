@@ -67,9 +67,20 @@ def test_near_duplicates_equal_all_pairs(documents, texts, n, percent):
 def test_large_groups_are_joined_in_blocks(documents, monkeypatch):
     whole = sorted(jaccard.near_duplicates(documents, 4, 85).collect())
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 2)
+    monkeypatch.setattr(jaccard, "PAIRED_SETS", 2)
     assert sorted(jaccard.near_duplicates(documents, 4, 85).collect()) == whole
 
 
+def test_texts_apart_from_their_hub_still_find_each_other(spark, monkeypatch):
+    # Two families share a long passage, so they land in one group, but are too different for a link.
+    passage = " ".join(f"p{k}" for k in range(60))
+    rows = [(i, f"{passage} " + " ".join(f"{'ab'[i % 2]}{k}" for k in range(40)) + f" end{i}") for i in range(40)]
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
+    monkeypatch.setattr(jaccard, "PAIRED_SETS", 3)
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % 2 for i, _ in rows}
+
+
 def test_contamination_equals_a_plain_search(spark, documents, texts):
     passage = texts[20][1].split()
     items = [(1, " ".join(passage[:30])), (2, "¡éa!"), (10, " ".join(passage[5:25]).upper()), (3, None), (4, ""), (5, "absent words")]

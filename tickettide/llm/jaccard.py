@@ -14,7 +14,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickettide.llm.components import connected_components
@@ -30,8 +30,10 @@ ORDER_SLICES = 16
 SIGNATURE_BYTES = 16
 #: Similar sets agree in most bytes; fewer than two happens to one pair in 10^11 at 80 percent.
 LEAST_EQUAL_BYTES = 2
-#: Sets in one tree. Larger groups are joined in pairs of blocks.
-BLOCK_SETS = 4096
+#: Sets in one tree. A larger group is dealt to several trees around its hub.
+BLOCK_SETS = 256
+#: Texts still apart from their hub meet the others of their group in pairs of blocks of this size.
+PAIRED_SETS = 2048
 #: Texts travel only if their id falls into one of these buckets with that of a group member.
 ID_BUCKETS = 1 << 20
 
@@ -204,8 +206,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     shared = classes.select("id", "n_shingles", "signature", F.explode("prefix").alias("token"))
     partners = stored(shared.repartition("token").mapInArrow(_likely_partners(percent), "hub bigint, id bigint")
                       .distinct(), "likely-partners")
-    links = _links(texts, partners, order, n, percent)
-    components = connected_components(links)
+    components = _linked_texts(texts, partners, order, n, percent)
 
     named = (classes.join(components, classes["id"] == components["node"], "left")
              .select(*same, "copies", "id", F.coalesce("component", "id").alias("component_id"))
@@ -216,15 +217,56 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
                     .alias("component_id")))
 
 
-def _links(texts: DataFrame, partners: DataFrame, order, n: int, percent: int) -> DataFrame:
+def _linked_texts(texts: DataFrame, partners: DataFrame, order, n: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of every linked text, from groups of likely partners.
+
+    A group of up to ``BLOCK_SETS`` texts is compared as a whole. A larger one is dealt to blocks
+    that all hold its hub, so near copies of one text are compared about once each. Only texts
+    that this leaves apart from the hub then meet the rest of their group.
+    """
     members = partners.union(partners.select("hub", "hub").distinct())
-    large = (members.groupBy("hub").count().where(F.col("count") > BLOCK_SETS)
-             .select("hub", F.ceil(F.col("count") / BLOCK_SETS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = F.when(F.col("blocks").isNull(), F.array(F.lit("")))
-    blocks = blocks.otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                                          lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own))))
-    members = members.join(large, "hub", "left").select("hub", "id", F.explode(blocks).alias("block"))
+    large = _sizes(members, BLOCK_SETS, blocks=F.lit(True)).where("blocks > 1")
+    count = F.coalesce("blocks", F.lit(1))
+    blocks = F.when(F.col("hub") == F.col("id"), _numbers(count)).otherwise(F.array(_block(count)))
+    dealt = members.join(large, "hub", "left").select("hub", "id", F.explode(blocks).alias("block"))
+    components = connected_components(_links(texts, dealt, order, n, percent))
+
+    reached = (members.join(large, "hub").join(components, F.col("id") == F.col("node"), "left")
+               .select("hub", "id", F.coalesce("component", "id").alias("component")))
+    hubs = reached.where("hub = id").select("hub", F.col("component").alias("main"))
+    reached = stored(reached.join(hubs, "hub").select("hub", "id", (F.col("component") != F.col("main")).alias("apart")),
+                     "large-groups")
+    sizes = stored(_sizes(reached, PAIRED_SETS, others=F.col("apart"), main=~F.col("apart")).where("others > 0"),
+                   "unlinked-texts")
+    if sizes.isEmpty():
+        return components
+    own, other = _block(F.when(F.col("apart"), F.col("others")).otherwise(F.col("main"))), _numbers(F.col("others"))
+    with_main = F.transform(_numbers(F.col("main")), lambda k: F.concat_ws("-", own, F.lit("main"), k))
+    with_others = F.transform(other, lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own)))
+    from_main = F.transform(other, lambda k: F.concat_ws("-", k, F.lit("main"), own))
+    paired = reached.join(sizes, "hub").select(
+        "hub", "id", F.explode(F.when(F.col("apart"), F.concat(with_others, with_main)).otherwise(from_main)).alias("block"))
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(_links(texts, paired, order, n, percent)))
+
+
+def _sizes(members: DataFrame, block: int, **kinds: Column) -> DataFrame:
+    """For each hub, how many blocks of ``block`` texts its members of each kind fill."""
+    return members.groupBy("hub").agg(*(F.ceil(F.count_if(kind) / block).cast("int").alias(name) for name, kind in kinds.items()))
+
+
+def _numbers(count: Column) -> Column:
+    """The numbers of ``count`` blocks, from 0."""
+    return F.filter(F.sequence(F.lit(0), count), lambda k: k < count)
+
+
+def _block(count: Column) -> Column:
+    """The block of a text, out of ``count``."""
+    return F.pmod(F.xxhash64("id"), count).cast("int")
+
+
+def _links(texts: DataFrame, members: DataFrame, order, n: int, percent: int) -> DataFrame:
+    """Links between the texts of each ``hub`` and ``block``."""
     id_bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
     texts = (texts.select(F.col("doc_id").cast("long").alias("id"), "text").withColumn("bucket", id_bucket)
              .join(F.broadcast(members.select(id_bucket).distinct()), "bucket", "left_semi").drop("bucket"))
