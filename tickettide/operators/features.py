@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickettide.functions import text as tx
 from tickettide.session import ship_package
@@ -110,6 +111,26 @@ def tfidf_long(docs: DataFrame, key: str, text: Column, vocabulary: DataFrame,
     return termed.mapInPandas(weights, schema)
 
 
+def tfidf_vectors(docs: DataFrame, columns: list[str], text: Column, vocabulary: DataFrame) -> DataFrame:
+    """``columns`` of every document with its vector: ``at``, ascending places of its terms in the
+    (term, idf) vocabulary, and their L2-normalized TF-IDF ``weight``."""
+    rows = _model_terms(vocabulary.select("term", "idf"))
+    model = docs.sparkSession.sparkContext.broadcast(
+        (pd.Index([r["term"] for r in rows], dtype=object), np.array([r["idf"] or 0.0 for r in rows])))
+    weigh = _term_weigher()
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, code, weight = weigh(batch.column("_terms").to_pandas(), *model.value)
+            ends = pa.array(np.searchsorted(doc, np.arange(batch.num_rows + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (code.astype(np.int32), weight)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *lists], [*columns, "at", "weight"])
+
+    termed = tx.with_terms(docs.select(*columns, text.alias("_text")), F.col("_text"), "_terms").drop("_text")
+    schema = termed.drop("_terms").schema.add("at", T.ArrayType(T.IntegerType())).add("weight", T.ArrayType(T.DoubleType()))
+    return termed.mapInArrow(vectors, schema)
+
+
 def sparse_rows(docs: DataFrame, terms: list[str], idf: list[float], names: list[str]) -> DataFrame:
     """Training rows of ``docs`` (``_terms``, ``label_text``): ``label`` (its place in ``names``), and
     the places (``at``) and L2-normalized TF-IDF weights (``value``) of the known terms."""

@@ -11,6 +11,7 @@ from tickettide.functions import text as tx
 from tickettide.operators import profile as pf
 from tickettide.operators import quality as q
 from tickettide.operators import similarity as sm
+from tickettide.operators import release as rl
 from tickettide.operators import split as sp
 from tickettide.session import scratch_dir
 from tickettide.sources import files as fl
@@ -174,3 +175,18 @@ def export_corpus_csv(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or scratch_dir(spark, "export_corpus_csv")
     fl.write_csv(corpus, f"{out}/corpus", tb.CORPUS_COLUMNS)
     return fl.read_csv(spark, f"{out}/corpus", required=tuple(tb.CORPUS_COLUMNS))
+
+
+def build_corpus_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The next corpus, from the current one and its revisions: clean rows, each text and id once.
+
+    Writes the release to a new folder, and the rows set aside with their reason to its quarantine.
+    """
+    corpus = tb.load_corpus(spark, data_dir).select(rl.RELEASE_COLUMNS).union(
+        tb.load_table(spark, data_dir, "corpus_revisions").select(rl.RELEASE_COLUMNS))
+    out = out or scratch_dir(spark, "corpus_release")
+    rl.judge_rows(corpus, tb.load_label_set(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    judged.where("reason is not null").drop("text").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    rl.release(judged).write.mode("errorifexists").parquet(f"{out}/corpus")
+    return spark.read.parquet(f"{out}/corpus")

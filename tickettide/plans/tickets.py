@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickettide.functions import text as tx
+from tickettide.operators import features as ft
+from tickettide.operators import labelling
 from tickettide.operators import model as md
+from tickettide.operators import neighbours
 from tickettide.operators import tickets as tk
 from tickettide.session import ensure_checkpoint_dir, scratch_dir
 from tickettide.sources import tables as tb
@@ -168,3 +172,22 @@ def model_upgrade_impact(spark: SparkSession, data_dir: str, old: str = DEFAULT_
     return scored.groupBy("old_category", "new_category").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("status") != tk.RESOLVED).alias("unresolved"),
         F.avg("old_confidence").alias("old_confidence"), F.avg("new_confidence").alias("new_confidence"))
+
+
+def similar_resolved_tickets(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, k: int = 5) -> DataFrame:
+    """For every unresolved ticket the ``k`` resolved ones most like it, so that support can reuse what solved them."""
+    weights = tb.load_table(spark, data_dir, "model_weights")
+    ft.check_version(weights, version)
+    tickets = tb.load_tickets(spark, data_dir).withColumn("resolved", F.col("status").eqNullSafe(tk.RESOLVED))
+    vectors = ft.tfidf_vectors(tickets, ["id", "resolved"], tx.compose(), ft.model_vocabulary(weights, version))
+    return neighbours.similar_resolved(vectors, k)
+
+
+def tickets_to_label(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, k: int = 150) -> DataFrame:
+    """The tickets to label for the next corpus: texts it lacks, the least certain of each predicted category first."""
+    known = tb.load_corpus(spark, data_dir).select("title", "description").union(
+        tb.load_table(spark, data_dir, "corpus_revisions").select("title", "description"))
+    scored = md.predict_with_weights(
+        labelling.new_texts(tb.load_tickets(spark, data_dir), known), "id", tb.load_table(spark, data_dir, "model_weights"),
+        tb.label_list(tb.load_label_set(spark, data_dir)), version, carry=["title", "description", "tickets"])
+    return labelling.least_certain(scored, k)
