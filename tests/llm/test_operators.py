@@ -303,6 +303,16 @@ def test_language_model_counts_and_prefers_known_text(spark, documents, texts, m
     assert language_model.score(documents, training.limit(0)).where("n_known > 0").count() == 0
 
 
+def test_language_model_parts_stay_small_as_text_grows(spark, documents, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_BYTES", 1 << 10)
+    few, many = (language_model.part_bits(x) for x in (documents, documents.union(documents).union(documents).union(documents)))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert many == few + 2 and size / 2**few < 1 << 10
+    sizes = language_model.count_ngrams(documents, few).select(F.octet_length("filter").alias("n")).agg(F.max("n"), F.sum("n")).first()
+    assert sizes[0] < sizes[1] / 100
+    assert language_model.part_bits(documents.limit(0)) == language_model.PART_BITS
+
+
 def test_language_model_keeps_every_ngram(spark, documents, texts, monkeypatch):
     import numpy as np
     import pyarrow as pa

@@ -5,8 +5,8 @@ The filter holds every n-gram with its quantised count: an n-gram of level q was
 roughly its count. Each token's probability mixes its share after the token before with its share
 of the corpus.
 
-The filter grows with the corpus, so no task holds all of it. It is split by ranges of hashes, and
-each part is as large as its n-grams need. Documents send the n-grams of a chunk of text to the
+The filter grows with the corpus, so no task holds all of it. It is split by ranges of hashes, into
+the more parts the more text there is, and each part is as large as its n-grams need. Documents send the n-grams of a chunk of text to the
 parts, and the levels found meet the chunk again.
 
 An add-half unigram score over exact counts is given beside it. Those counts don't fit into a
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickettide.llm.tables import stored
@@ -29,6 +29,8 @@ from tickettide.session import ship_package
 
 #: The first bits of a hash choose the part of the filter; there are 2^8 parts at least.
 PART_BITS = 8
+#: Training text for each part, on average.
+PART_BYTES = 8 << 20
 PROBES = 3
 BITS_PER_ENTRY = 10
 #: First count of each level: 1, 2, 3, 4, 6, 8, 12, 18, ...
@@ -40,6 +42,8 @@ END = np.uint64(5)
 BUFFERED_TOKENS = 1_000_000
 #: Text whose n-grams are looked up together.
 CHUNK_BYTES = 4 << 20
+#: A task that reads or writes chunks holds this many at once.
+CHUNKS_AT_ONCE = 4
 COUNTS = "size int, part int, keys array<bigint>, counts array<bigint>"
 
 
@@ -54,9 +58,11 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, tokens, mix(np.roll(tokens, 1) * np.uint64(BASE) + tokens)
 
 
-def part_bits(spark: SparkSession) -> int:
-    """More parts than shuffle partitions, so that a part stays small where those are set by the data."""
-    return max(PART_BITS, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+def part_bits(training: DataFrame) -> int:
+    """So many that a part stays small however much training text there is, and more parts than shuffle partitions."""
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(PART_BITS, partitions.bit_length(), (size // PART_BYTES).bit_length())
 
 
 def part_ends(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -252,7 +258,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     ship_package(spark)
-    bits = part_bits(spark)
+    bits = part_bits(training)
     counted = stored(count_ngrams(training, bits), "ngram-counts", release=True)
     total, distinct = counted.where("size = 1").agg(
         F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)), F.sum(F.size("keys"))).first()
@@ -260,7 +266,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     keys, counts, least = frequent_words(counted)
     frequent = spark.sparkContext.broadcast((keys, counts))
     whole = total + 0.5 * (distinct + 1)
-    chunks = stored(chunks_of(documents), "text-chunks")
+    chunks = stored(chunks_of(documents), "text-chunks", options={"parquet.block.row.count.limit": CHUNKS_AT_ONCE})
     found = stored(find_levels(chunks, counted, bits), "ngram-levels", release=True)
 
     def rate(chunk: pa.Table, answers: pa.Table) -> pa.Table:
