@@ -137,6 +137,25 @@ def test_newton_reaches_the_minimum_on_any_number_of_blocks(spark, classes, monk
     assert np.abs(slope).max() <= 1.001e-8 * 300
 
 
+def test_model_is_built_without_reading_the_training_rows_again(spark, fitted, monkeypatch):
+    train, vocab, model = fitted
+    seen = []
+    fit = md.Pipeline.fit
+    monkeypatch.setattr(md.Pipeline, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    again = md.fit_classifier(train, vocab)
+    assert seen == [len(model.stages[3].labels) + 1]
+    # Every term keeps its weight.
+    assert np.abs(again.stages[-1].coefficientMatrix.toArray()).max(axis=0).min() > 0
+
+
+def test_quick_margins_agree_with_exact_ones():
+    rng = np.random.default_rng(5)
+    counts = rng.integers(0, 6, 300) * (rng.random(300) < 0.7)
+    block = newton.Block(np.zeros(300, np.int32), np.cumsum(counts), rng.integers(0, 9, counts.sum()).astype(np.int32), rng.random(counts.sum()))
+    weights = rng.normal(size=(4, 10))
+    assert np.allclose(block.quick_margins(weights), block.margins(weights), atol=1e-5)
+
+
 def test_reports_follow_from_the_saved_predictions(spark, small_dir, tmp_path):
     out = str(tmp_path / "trained")
     report = {r["label"]: r for r in evaluation.train_and_validate(spark, small_dir, out).collect()}
