@@ -229,3 +229,13 @@ def test_swapped_versions_swap_the_columns(spark, small_dir):
             .select("new_category", "old_category", "tickets", "unresolved").collect()}
     assert there == back
     assert sum(r[2] for r in there) == plans.classify_or_degrade(spark, small_dir).where("prediction_status = 'predicted'").count()
+
+
+def test_commands_are_gathered_by_seq_once(spark, tmp_path):
+    tickets = spark.createDataFrame([], tb.TICKET_SCHEMA)
+    rows = [(1, None, "create", None, "a", "b", None, None), (2, None, "set_status", 1, None, None, "resuelto", None)]
+    spark.createDataFrame(rows, tb.COMMAND_SCHEMA).write.parquet(str(tmp_path / "commands"))
+    steps = tk.command_steps(tickets, spark.read.parquet(str(tmp_path / "commands")))
+    # No branch of the steps goes back to the command files.
+    assert steps.inputFiles() == []
+    assert [(r["seq"], r["outcome"]) for r in steps.orderBy("seq").collect()] == [(1, "applied"), (2, "applied")]

@@ -192,11 +192,13 @@ def command_steps(tickets: DataFrame, commands: DataFrame, high_water: int | Non
         return rows.select("seq", "ts", "op", ticket.cast("long").alias("id"), "sent_id", outcome.alias("outcome"),
                            before.cast(STATE_TYPE).alias("before"), after.cast(STATE_TYPE).alias("after"), "repeats")
 
+    # Every branch below reads the commands, so they are gathered by seq once.
+    ensure_checkpoint_dir(tickets.sparkSession)
     cmds = (commands.groupBy("seq")
             .agg(F.first(F.struct("ts", "op", "id", "title", "description", "status", "priority")).alias("c"),
                  (F.count(F.lit(1)) - 1).alias("repeats"))
             .select("seq", "c.*", F.col("c.id").alias("sent_id"), "repeats")
-            .withColumns({"reason": command_reason(), "_b": F.floor(F.col("seq") / bucket)}))
+            .withColumns({"reason": command_reason(), "_b": F.floor(F.col("seq") / bucket)}).checkpoint())
     replayed = []
     if seen is not None:
         seen = seen.select("seq").distinct()
