@@ -155,7 +155,9 @@ def resolution_times(spark: SparkSession, data_dir: str, version: str = DEFAULT_
     """How long tickets wait for their resolution, and how often resolved ones are reopened."""
     tickets = tb.load_tickets(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    steps = tk.command_steps(tickets, tb.load_commands(spark, data_dir)).checkpoint()
+    # Of a ticket's earlier state only the status matters here.
+    steps = (tk.command_steps(tickets, tb.load_commands(spark, data_dir))
+             .withColumn("before", F.struct("before.status")).checkpoint())
     return tk.resolution_times(tickets, steps, ticket_classifier(spark, data_dir, version))
 
 
