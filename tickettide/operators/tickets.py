@@ -286,7 +286,7 @@ def apply_commands(tickets: DataFrame, commands: DataFrame, classify, high_water
     called only when there are any.
     """
     ensure_checkpoint_dir(tickets.sparkSession)
-    steps = command_steps(tickets, commands, high_water, seen, bucket).checkpoint()
+    steps = command_steps(tickets, commands, high_water, seen, bucket).drop("before").checkpoint()
     applied = steps.where(F.col("outcome") == "applied")
     current = tickets.select(TICKET_COLUMNS)
     created = applied.where(F.col("op") == "create").select(
