@@ -137,6 +137,21 @@ def test_newton_reaches_the_minimum_on_any_number_of_blocks(spark, classes, monk
     assert np.abs(slope).max() <= 1.001e-8 * 300
 
 
+def test_a_part_of_the_rows_saves_passes_over_all_of_them(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    topics = rng.integers(0, 20, 2000)
+    # Few frequent and many rare terms, three of which always come together, and one for the topic.
+    words = [np.unique((50 * rng.random(12) ** 3).astype(int)) for _ in topics]
+    at = [np.unique(np.concatenate([*(4 * w + i for i in range(3)), [4 * t + 3]])) for w, t in zip(words, topics)]
+    labels = [int(t + (rng.random() < 0.1)) % 3 for t in topics]
+    rows = spark.createDataFrame([(y, t.tolist(), [len(t) ** -0.5] * len(t)) for y, t in zip(labels, at)],
+                                 "label int, at array<int>, value array<double>").coalesce(2)
+    monkeypatch.setattr(newton, "THIN_FROM", 1000, raising=False)
+    fit = newton.fit_softmax(rows, 3, 200)
+    assert fit.gradient <= newton.GRADIENT * 2000
+    assert fit.passes <= 22
+
+
 def test_model_is_built_without_reading_the_training_rows_again(spark, fitted, monkeypatch):
     train, vocab, model = fitted
     seen = []
