@@ -34,6 +34,14 @@ def test_similar_tickets_equal_all_pairs(spark, monkeypatch):
     assert neighbours.similar_resolved(vectors.where("not resolved"), 4).collect() == []
 
 
+def test_vectors_are_not_copied_for_every_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "OPEN_BLOCK", 5)
+    monkeypatch.setattr(neighbours, "RESOLVED_BLOCK", 5)
+    vectors = spark.range(60).selectExpr("id", "id % 3 = 0 as resolved", "array(int(id % 17)) as at", "array(1D) as weight")
+    plan = neighbours.similar_resolved(vectors, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode(sequence" not in plan
+
+
 def test_equal_texts_are_fully_similar(spark, small_dir):
     found = tickets.similar_resolved_tickets(spark, small_dir)
     assert found.where("similarity > 1 or similarity <= 0 or rank > 5").isEmpty()
