@@ -143,6 +143,19 @@ def test_seq_ranges(spark):
     assert _rows(sc.within_ranges(asked, both, bucket=10)) == [(5,), (26,)]
 
 
+def test_seqs_of_a_large_batch_are_spread_over_tasks(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sc, "SEQS_AT_ONCE", 2, raising=False)
+    seqs = [i * tk.SEQ_BUCKET for i in range(12)]
+    rows = [(seq, "create", "broken", None) for seq in seqs]
+    commands = spark.createDataFrame(rows, "seq long, op string, title string, ts timestamp")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in sc.COMMAND_SCHEMA if f.name not in commands.columns]
+    commands.select("*", *missing).select(sc.COMMAND_SCHEMA.fieldNames()).coalesce(1).write.parquet(str(tmp_path / "in"))
+    sc.run_classify_creates(spark, str(tmp_path / "in"), 0, _classifier(spark, small_dir), str(tmp_path / "out"))
+    folder = tmp_path / "out" / "seqs" / "batch=0"
+    assert sorted(r["lo"] for r in spark.read.parquet(str(folder)).collect()) == seqs
+    assert len(list(folder.glob("*.parquet"))) > 1
+
+
 def test_late_changes_redo_only_their_own_tickets(spark, small_dir, tmp_path, monkeypatch):
     commands = tb.load_commands(spark, small_dir)
     tickets = tb.load_tickets(spark, small_dir)

@@ -29,6 +29,7 @@ whole table and all outcomes; they stand in for those of earlier batches.
 from __future__ import annotations
 
 import json
+import math
 import sys
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -146,6 +147,10 @@ def _merge_parts(spark: SparkSession, out: str, parts: list[list[int]]) -> list[
 
 # --------------------------------------------------------------------- applied commands
 
+# A task puts about so many seqs and ranges in order, which bounds its memory.
+SEQS_AT_ONCE = 2 * tk.SEQ_BUCKET
+
+
 def seq_ranges(seqs: DataFrame, known: DataFrame | None = None, bucket: int = tk.SEQ_BUCKET) -> DataFrame:
     """Ranges ``lo`` to ``hi`` without a gap that hold all of ``seqs`` and of the ``known`` ranges.
 
@@ -154,6 +159,7 @@ def seq_ranges(seqs: DataFrame, known: DataFrame | None = None, bucket: int = tk
     found = seqs.select(F.floor(F.col("seq") / bucket).alias("bucket"), F.col("seq").alias("lo"), F.col("seq").alias("hi"))
     if known is not None:
         found = found.unionByName(known)
+    found = found.repartition(max(1, math.ceil(found.count() / SEQS_AT_ONCE)), "bucket")
     order = Window.partitionBy("bucket").orderBy("lo", "hi")
     reached = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("lo") > reached + 1, F.lit(True)).cast("int")
@@ -277,7 +283,7 @@ def _apply_stream(spark: SparkSession, stream: DataFrame, base: DataFrame, high_
                          .alias("id")).first()
         seqs = [x for x in (marks["seq"], state["seq"]) if x is not None]
         received = spark.read.parquet(f"{out}/commands/batch={batch_id}")
-        seq_ranges(received, applied_before).coalesce(1).write.mode("overwrite").parquet(f"{out}/seqs/batch={batch_id}")
+        seq_ranges(received, applied_before).write.mode("overwrite").parquet(f"{out}/seqs/batch={batch_id}")
         _commit(spark, out, batch_id, {"batch": batch_id, "whole": state["whole"], "seq": max(seqs, default=None), "id": max(state["id"], marks["id"] or 0),
                                        "parts": _merge_parts(spark, out, [*state["parts"], [batch_id, batch_id, 1]])})
 
